@@ -119,7 +119,7 @@ def rekey(table: DataFrame, column: str, mapping: DataFrame, where: F.Column | N
     """
     pairs = mapping.select(F.col("old").alias(column), F.col("new").alias("_new")).distinct()
     joined = table.join(pairs, column, "left")
-    applies = F.col("_new").isNotNull()
+    applies = F.col("_new").isNotNull() & (F.col("_new") != F.col(column))
     if where is not None:
         applies = applies & where
     renamed = joined.withColumn("_renamed", applies).withColumn(

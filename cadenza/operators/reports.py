@@ -156,7 +156,7 @@ def financial_report(entries: DataFrame, labels: DataFrame, hosts: DataFrame) ->
         "party_id",
         "year",
         "month",
-    ).agg(money_sum("amount").alias("total"), F.grouping_id("year", "month").alias("gid"))
+    ).agg(money_sum("amount").alias("total"), F.grouping_id().alias("gid"))
     return report.select("party_type", "party_id", _grain_label("gid").alias("grain"), "year", "month", "total")
 
 

@@ -348,8 +348,8 @@ def month_postings(
     lines = royalty_lines(tables["artists"], tables["sings"], tables["songs"], month)
     labels = label_totals(tables["record_labels"], lines, month)
     artists = artist_shares(lines, tables["collaborates"], share)
-    signed = hosts.select(-F.col("amount").alias("amount")).unionByName(
-        labels.select(-F.col("amount").alias("amount"))
+    signed = hosts.select((-F.col("amount")).alias("amount")).unionByName(
+        labels.select((-F.col("amount")).alias("amount"))
     )
     if include_fees:
         signed = signed.unionByName(subscription_revenue(tables["users"], month).select("amount"))

@@ -295,3 +295,20 @@ SELECT k.service, p.user_id, p.email,
        CAST(p.monthly_fee AS DECIMAL(18,2)) AS amount
 FROM known k LEFT JOIN paid p ON p.service = k.service
 """
+
+
+MONTH_CLOSE_SUMMARY_SQL = f"""
+WITH fee_in AS ({SUBSCRIPTION_REVENUE_SQL}),
+host_pay AS ({HOST_PAYOUTS_SQL}),
+label_pay AS ({LABEL_ROYALTIES_SQL}),
+artist_pay AS ({ARTIST_PAYOUTS_SQL}),
+s AS (SELECT (SELECT amount FROM fee_in) AS fees,
+             COALESCE((SELECT SUM(amount) FROM host_pay), 0) AS host_payouts,
+             COALESCE((SELECT SUM(amount) FROM label_pay), 0) AS label_royalties,
+             COALESCE((SELECT SUM(amount) FROM artist_pay), 0) AS artist_shares)
+SELECT DATE '2025-01-01' AS month, CAST(fees AS DECIMAL(18,2)) AS fees,
+       CAST(host_payouts AS DECIMAL(18,2)) AS host_payouts, CAST(label_royalties AS DECIMAL(18,2)) AS label_royalties,
+       CAST(artist_shares AS DECIMAL(18,2)) AS artist_shares,
+       CAST(fees - host_payouts - label_royalties AS DECIMAL(18,2)) AS net_revenue
+FROM s
+"""

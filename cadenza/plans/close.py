@@ -137,12 +137,14 @@ def pay_out_month(spark: SparkSession, root: str, month: str = OPEN_MONTH, run_i
 def ledger_balances(history: DataFrame, postings: DataFrame) -> DataFrame:
     """History plus the postings of every run not already in it, per (ledger, party, month).
 
-    A run already present in the history is skipped, so a run is applied at
-    most once. Columns: ledger, party_id, month, amount.
+    A run already present in the history is skipped, and a run's postings
+    delivered twice count once (a posting is unique per ledger, party, month
+    and run), so a run is applied at most once. Columns: ledger, party_id,
+    month, amount.
     """
     entries = ledger_history(history)
     applied = entries.select("run_id").distinct()
-    new = postings.join(applied, "run_id", "left_anti")
+    new = postings.select("ledger", "party_id", "month", "amount", "run_id").distinct().join(applied, "run_id", "left_anti")
     rows = entries.select("ledger", "party_id", "month", "amount").unionByName(
         new.select("ledger", "party_id", "month", "amount")
     )

@@ -63,7 +63,6 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in comps} == {"n0000"} and len(comps) == 301
 
 
-
 def test_distinct_song_estimates_within_five_percent(t):
     logs = t["song_logs"]
     exact = {}
@@ -107,7 +106,7 @@ def test_forecast_matches_least_squares(t):
         assert abs(got[song]["forecast_plays"] - round(want)) <= 1, song
 
 
-def test_forecast_beats_carrying_last_month_forward_on_held_out_month(spark, t):
+def test_forecast_is_competitive_with_last_month_on_a_held_out_month(spark, t):
     logs = t["song_logs"]
     plays = analytics.catalogue_song_plays(logs, t["songs"]).toPandas()
     months = sorted(plays["month"].unique())

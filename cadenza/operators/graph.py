@@ -74,7 +74,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether two distinct edge lists are equal, in one job."""
+    left = a.withColumn("_in_a", F.lit(True))
+    right = b.withColumn("_in_b", F.lit(True))
+    differ = left.join(right, ["src", "dst"], "full_outer").where(F.col("_in_a").isNull() | F.col("_in_b").isNull())
+    return differ.isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:

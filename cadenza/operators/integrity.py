@@ -117,14 +117,16 @@ def ambiguous_keys(df: DataFrame, key: Iterable[str], table_name: str) -> DataFr
     """Keys still shared by different rows once exact repeats are dropped.
 
     Such keys make a payment ambiguous (which row's rate or fee applies?),
-    so a close refuses to run while any exists. Columns: table_name,
-    key_value, n.
+    so a close refuses to run while any exists. A key holds different rows
+    exactly when the smallest and largest of its rows differ, which one
+    grouped aggregate with a map-side partial step finds, with no separate
+    de-duplication shuffle. Columns: table_name, key_value, n (rows).
     """
     key = list(key)
+    row = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.distinct()
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
+        df.groupBy(*key)
+        .agg(F.min(row).alias("_low"), F.max(row).alias("_high"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("_low") != F.col("_high"))
         .select(F.lit(table_name).alias("table_name"), key_text(key).alias("key_value"), "n")
     )

@@ -8,6 +8,8 @@ folder) and returns what it wrote, read back from there.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,7 @@ def _layout(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None = None) -> DataFrame:
+def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Load the twelve raw tables, drop exact repeats, write the clean tables and their check reports.
 
     Every table is read with its declared schema; rows repeated identically
@@ -59,8 +61,8 @@ def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None
     dest = _output_root(spark, dest_root, "catalogue")
     if dest.rstrip("/") == source_root.rstrip("/"):
         raise ValueError("the clean catalogue must be written to a different root than its source")
-    counts = []
-    for name in TABLES:
+
+    def load(name: str) -> tuple[str, int, int]:
         read_obs = Observation(f"read_{name}")
         written_obs = Observation(f"written_{name}")
         # Observed after the layout exchange, so the range sampling pass is not counted.
@@ -70,11 +72,20 @@ def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None
             clean = clean.sortWithinPartitions(*PRIMARY_KEYS[name])
         clean = clean.observe(written_obs, F.count(F.lit(1)).alias("rows"))
         write_table(clean, dest, name)
-        counts.append((name, int(read_obs.get["rows"]), int(written_obs.get["rows"])))
+        return name, int(read_obs.get["rows"]), int(written_obs.get["rows"])
+
+    # Tables are independent jobs; submitting them together lets small tables
+    # fill cores the large ones leave idle.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(load, TABLES))
     tables = Tables(spark, dest)
-    integrity.primary_key_violations(tables).write.mode("overwrite").parquet(f"{dest}/checks_primary_keys.parquet")
-    integrity.foreign_key_orphans(tables).write.mode("overwrite").parquet(f"{dest}/checks_foreign_keys.parquet")
-    integrity.column_rule_violations(tables).write.mode("overwrite").parquet(f"{dest}/checks_column_rules.parquet")
+    reports = {
+        "checks_primary_keys": integrity.primary_key_violations(tables),
+        "checks_foreign_keys": integrity.foreign_key_orphans(tables),
+        "checks_column_rules": integrity.column_rule_violations(tables),
+    }
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{dest}/{item[0]}.parquet"), reports.items()))
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType(), False),

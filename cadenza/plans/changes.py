@@ -44,6 +44,24 @@ def _layout(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def load_table(spark: SparkSession, name: str, source_root: str, dest_root: str) -> tuple[str, int, int]:
+    """Load one raw table with its declared schema, drop exact repeats and write it, replacing any copy.
+
+    Returns (name, rows read, rows written); both counts are observed during
+    the write itself, so the table is scanned once.
+    """
+    read_obs = Observation(f"read_{name}")
+    written_obs = Observation(f"written_{name}")
+    # Observed after the layout exchange, so the range sampling pass is not counted.
+    raw = _layout(read_table(spark, source_root, name), name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    clean = raw.distinct()
+    if name not in MONTH_PARTITIONED and name in PRIMARY_KEYS:
+        clean = clean.sortWithinPartitions(*PRIMARY_KEYS[name])
+    clean = clean.observe(written_obs, F.count(F.lit(1)).alias("rows"))
+    write_table(clean, dest_root, name)
+    return name, int(read_obs.get["rows"]), int(written_obs.get["rows"])
+
+
 def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Load the twelve raw tables, drop exact repeats, write the clean tables and their check reports.
 
@@ -63,16 +81,7 @@ def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None
         raise ValueError("the clean catalogue must be written to a different root than its source")
 
     def load(name: str) -> tuple[str, int, int]:
-        read_obs = Observation(f"read_{name}")
-        written_obs = Observation(f"written_{name}")
-        # Observed after the layout exchange, so the range sampling pass is not counted.
-        raw = _layout(read_table(spark, source_root, name), name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        clean = raw.distinct()
-        if name not in MONTH_PARTITIONED and name in PRIMARY_KEYS:
-            clean = clean.sortWithinPartitions(*PRIMARY_KEYS[name])
-        clean = clean.observe(written_obs, F.count(F.lit(1)).alias("rows"))
-        write_table(clean, dest, name)
-        return name, int(read_obs.get["rows"]), int(written_obs.get["rows"])
+        return load_table(spark, name, source_root, dest)
 
     # Tables are independent jobs; submitting them together lets small tables
     # fill cores the large ones leave idle.

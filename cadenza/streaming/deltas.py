@@ -29,7 +29,13 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_delta(delta: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ("month",)) -> None:
-    """Write one micro-batch's delta, replacing any earlier attempt of the same batch."""
+    """Write one micro-batch's delta, replacing any earlier attempt of the same batch.
+
+    Rows are clustered by the partition columns first, so a batch writes one
+    file per month rather than one per state partition and month.
+    """
+    if partition_by:
+        delta = delta.repartition(*partition_by)
     writer = delta.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -65,12 +71,19 @@ def run_deduplicated_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     dedupe_within: tuple[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Read Parquet files as a stream, drop keys already seen, and hand each batch to ``on_batch``.
 
     Runs until everything available has been processed (``availableNow``),
     then stops; run it again later to pick up new files from where it left
     off. ``dedupe_within`` is ``(event_time_column, delay)`` to bound state.
+
+    The de-duplication state is split into ``state_partitions`` parts
+    (default: the cluster's parallelism). Streams do not coalesce shuffle
+    partitions adaptively, and the count is fixed in the checkpoint on the
+    first run, so it is chosen here rather than inherited from the batch
+    shuffle setting.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -84,12 +97,19 @@ def run_deduplicated_stream(
         unique = rows.withWatermark(column, delay).dropDuplicatesWithinWatermark(list(dedupe_on))
     else:
         unique = rows.dropDuplicates(list(dedupe_on))
-    query = (
-        unique.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        # The query keeps its own copy of the settings from here on.
+        query = (
+            unique.writeStream.foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream from {source_path} failed: {query.exception()}")

@@ -20,7 +20,12 @@ def build_session(master: str | None = None, app_name: str = "cadenza", **conf:
     """A session with the settings the jobs are designed for.
 
     AQE is on so joins switch to broadcast only when the runtime size of a
-    side is known to be small, and skewed shuffle partitions are split.
+    side is known to be small, skewed shuffle partitions are split, and
+    shuffle partitions are coalesced towards ``advisoryPartitionSizeInBytes``;
+    with that, ``spark.sql.shuffle.partitions`` can be set high for the
+    largest stage (for example a few thousand on a large cluster) without
+    flooding small stages with tiny tasks. Scans split files into pieces of
+    ``maxPartitionBytes``. Settings passed in ``conf`` win.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "cadenza", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.streaming.stateStore.providerClass":

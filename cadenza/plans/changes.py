@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadenza.functions.months import month_lit
 from cadenza.operators import changes, integrity
 from cadenza.operators.reports import song_plays_in_month
-from cadenza.schemas import MONTH_PARTITIONED, PRIMARY_KEYS, SCHEMAS, TABLES
+from cadenza.schemas import PRIMARY_KEYS, SCHEMAS, TABLES
 from cadenza.session import new_work_dir
 from cadenza.sources.tables import Tables, read_table, write_table
 
@@ -29,18 +29,21 @@ def _output_root(spark: SparkSession, out_root: str | None, purpose: str) -> str
 
 
 def _layout(df: DataFrame, name: str) -> DataFrame:
-    """Cluster rows so each write task covers a narrow key range.
+    """Cluster distinct rows so each write task covers a narrow key range.
 
     Month-partitioned history is range-partitioned by month and key (and
-    arrival time for play logs, so a hot song's month can still split over
+    arrival time for play logs, so a hot song's month still splits over
     several tasks); each task then writes one or two month folders of
-    sorted files. Range partitioning on a subset of the columns also
-    satisfies the following de-duplication, so no second shuffle is added.
+    sorted files. This runs after de-duplication, whose map-side partial
+    aggregate has already collapsed repeated copies of a row, so no group
+    of copies can crowd one range.
     """
     if name == "song_logs":
-        return df.repartitionByRange("month", "song_id", "logged_at")
+        return df.repartitionByRange("month", "song_id", "logged_at").sortWithinPartitions("month", "song_id")
     if name == "ledger_entries":
-        return df.repartitionByRange("month", "entry_id")
+        return df.repartitionByRange("month", "entry_id").sortWithinPartitions("month", "entry_id")
+    if name in PRIMARY_KEYS:
+        return df.sortWithinPartitions(*PRIMARY_KEYS[name])
     return df
 
 
@@ -52,12 +55,9 @@ def load_table(spark: SparkSession, name: str, source_root: str, dest_root: str)
     """
     read_obs = Observation(f"read_{name}")
     written_obs = Observation(f"written_{name}")
-    # Observed after the layout exchange, so the range sampling pass is not counted.
-    raw = _layout(read_table(spark, source_root, name), name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    clean = raw.distinct()
-    if name not in MONTH_PARTITIONED and name in PRIMARY_KEYS:
-        clean = clean.sortWithinPartitions(*PRIMARY_KEYS[name])
-    clean = clean.observe(written_obs, F.count(F.lit(1)).alias("rows"))
+    raw = read_table(spark, source_root, name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    # Counted after the layout exchange, so the range sampling pass does not count twice.
+    clean = _layout(raw.distinct(), name).observe(written_obs, F.count(F.lit(1)).alias("rows"))
     write_table(clean, dest_root, name)
     return name, int(read_obs.get["rows"]), int(written_obs.get["rows"])
 

@@ -1,19 +1,28 @@
-"""Exactly-once additive deltas from a de-duplicated stream.
-
-A stream of rows is de-duplicated in Spark's state store (a row, or an
-entry_id, seen in any earlier micro-batch is dropped), so each micro-batch
-carries only rows never seen before. ``foreachBatch`` aggregates the batch
-to one delta row per group and writes it to ``{root}/batch_id=N/month=M``,
-overwriting that batch's folder. A replayed batch (after a failure, Spark
-re-runs the last uncommitted batch with the same id and rows) therefore
-replaces its own output instead of adding to it, and a restart resumes from
-the checkpoint's last committed batch. The current totals are the sum of
-all deltas per group, so merging a new batch never rewrites older ones.
-
-De-duplication is exact by default: the state holds every key seen, which
-keeps results independent of arrival order. With ``dedupe_within`` the
-state is bounded by a watermark on an event-time column instead; a copy
-arriving later than that horizon would then count again.
+"""Exactly-once additive deltas from a stream of rows that may be delivered more than once.
+
+Each micro-batch of new files goes through ``foreachBatch``:
+
+1. The batch is de-duplicated on its key. This is a grouped aggregate with a
+   map-side partial step, so even a row delivered millions of times reaches
+   the shuffle at most once per input partition.
+2. Keys already ingested by earlier batches are removed with an anti join
+   against the *seen* table. Seen rows carry the UTC day of their own
+   timestamp (arrival or posting time), are partitioned by that day's month
+   and sorted by the day within files. An exact copy carries the same
+   timestamp as its original, so the join reads only the month folders of
+   the days present in the batch, and within them only the row groups whose
+   day range covers those days (the day filter is pushed to the scan).
+3. The new rows are written to ``seen/batch_id=N`` and the caller aggregates
+   them into one delta per group, written to ``deltas/batch_id=N``.
+
+Every output of batch N lives in its own ``batch_id=N`` folder and is
+written with overwrite, and step 2 ignores batch N's own seen rows, so a
+replayed batch (after a failure, Spark re-runs the last uncommitted batch
+with the same id and files) recomputes and replaces exactly its own output.
+The stream's checkpoint records which files were committed, so a restart
+resumes after the last committed batch. Results do not depend on arrival
+order or batch boundaries, and no unbounded state is held in memory: the
+seen table is the de-duplicated copy of the input, on storage.
 """
 
 from __future__ import annotations
@@ -21,20 +30,39 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DAY = "_day"
+DAY_MONTH = "_day_month"
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch_delta(delta: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ("month",)) -> None:
-    """Write one micro-batch's delta, replacing any earlier attempt of the same batch.
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def write_batch_delta(
+    delta: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ("month",), cluster: bool = True
+) -> None:
+    """Write one micro-batch's output, replacing any earlier attempt of the same batch.
 
-    Rows are clustered by the partition columns first, so a batch writes one
-    file per month rather than one per state partition and month.
+    With ``cluster`` (for small aggregated deltas) rows are first gathered
+    by the partition columns, so a batch writes one file per partition value
+    rather than one per task and value.
     """
-    if partition_by:
+    if partition_by and cluster:
         delta = delta.repartition(*partition_by)
     writer = delta.write.mode("overwrite")
     if partition_by:
@@ -62,29 +90,52 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def run_deduplicated_stream(
+def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_root: str, batch_id: int) -> DataFrame:
+    """Rows (distinct on ``key``, with ``_day``) whose key no earlier batch has ingested."""
+    key = list(key)
+    if not _exists(spark, seen_root):
+        return rows
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    if not days:
+        return rows
+    fields = [f for f in rows.schema.fields if f.name in key]
+    seen_schema = T.StructType(
+        fields
+        + [
+            T.StructField(DAY, T.DateType(), True),
+            T.StructField("batch_id", T.LongType(), True),
+            T.StructField(DAY_MONTH, T.DateType(), True),
+        ]
+    )
+    months = sorted({d.replace(day=1) for d in days})
+    seen = (
+        spark.read.schema(seen_schema)
+        .option("basePath", seen_root)
+        .parquet(f"{seen_root.rstrip('/')}/batch_id=*")
+        .where(F.col(DAY_MONTH).isin(months) & F.col(DAY).isin(days) & (F.col("batch_id") < batch_id))
+        .select(*key, DAY)
+    )
+    return rows.join(seen, [*key, DAY], "left_anti")
+
+
+def run_incremental_stream(
     spark: SparkSession,
     source_path: str,
     schema: T.StructType,
-    dedupe_on: Sequence[str],
-    on_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
+    key: Sequence[str],
+    day_of: str,
+    out_root: str,
+    on_new_rows: Callable[[DataFrame, int], None],
     files_per_batch: int | None = None,
-    dedupe_within: tuple[str, str] | None = None,
-    state_partitions: int | None = None,
 ) -> None:
-    """Read Parquet files as a stream, drop keys already seen, and hand each batch to ``on_batch``.
+    """Read Parquet files as a stream and hand each batch's never-seen rows to ``on_new_rows``.
 
     Runs until everything available has been processed (``availableNow``),
     then stops; run it again later to pick up new files from where it left
-    off. ``dedupe_within`` is ``(event_time_column, delay)`` to bound state.
-
-    The de-duplication state is split into ``state_partitions`` parts
-    (default: the cluster's parallelism). Streams do not coalesce shuffle
-    partitions adaptively, and the count is fixed in the checkpoint on the
-    first run, so it is chosen here rather than inherited from the batch
-    shuffle setting.
+    off. The seen table and the checkpoint live under ``out_root``.
     """
+    root = out_root.rstrip("/")
+    seen_root, checkpoint = f"{root}/seen", f"{root}/_checkpoint"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -92,24 +143,24 @@ def run_deduplicated_stream(
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     rows = reader.parquet(folder)
-    if dedupe_within:
-        column, delay = dedupe_within
-        unique = rows.withWatermark(column, delay).dropDuplicatesWithinWatermark(list(dedupe_on))
-    else:
-        unique = rows.dropDuplicates(list(dedupe_on))
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        # The query keeps its own copy of the settings from here on.
-        query = (
-            unique.writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(list(key)).withColumn(DAY, utc_day(day_of)).persist()
+        new = unseen_rows(spark, rows, key, seen_root, batch_id).persist()
+        try:
+            seen_rows = new.select(*key, DAY, F.trunc(DAY, "month").alias(DAY_MONTH)).sortWithinPartitions(DAY)
+            write_batch_delta(seen_rows, seen_root, batch_id, partition_by=(DAY_MONTH,), cluster=False)
+            on_new_rows(new.drop(DAY), batch_id)
+        finally:
+            new.unpersist()
+            rows.unpersist()
+
+    query = (
+        rows.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream from {source_path} failed: {query.exception()}")

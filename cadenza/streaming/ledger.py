@@ -1,9 +1,11 @@
 """Streaming ledger balances from posted entries.
 
-Postings can be delivered more than once; an entry_id seen in any earlier
-micro-batch (or before a restart) is dropped in the state store. Each batch
-adds one delta per (ledger, party, month) — amount, entries and latest
-posting time — and the balance table is the insert-or-add of all deltas.
+Postings can be delivered more than once; an entry_id ingested by any
+earlier micro-batch (or before a restart) is dropped (see
+``cadenza.streaming.deltas``; a copy carries its original posting time, so
+it is looked up among the entries posted that day). Each batch adds one
+delta per (ledger, party, month) — amount, entries and latest posting
+time — and the balance table is the insert-or-add of all deltas.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.money import money_sum
 from cadenza.schemas import MONEY, SCHEMAS
-from cadenza.streaming.deltas import read_deltas, run_deduplicated_stream, write_batch_delta
+from cadenza.streaming.deltas import read_deltas, run_incremental_stream, write_batch_delta
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -30,7 +32,7 @@ DELTA_SCHEMA = T.StructType(
 
 def _paths(out_root: str) -> dict[str, str]:
     root = out_root.rstrip("/")
-    return {"deltas": f"{root}/ledger_balance_deltas", "checkpoint": f"{root}/_checkpoint"}
+    return {"deltas": f"{root}/ledger_balance_deltas"}
 
 
 def batch_delta(entries: DataFrame) -> DataFrame:
@@ -47,23 +49,15 @@ def stream_ledger_postings(
     source_path: str,
     out_root: str,
     files_per_batch: int | None = None,
-    dedupe_within: str | None = None,
 ) -> None:
     """Run the balance stream over every posting file available under ``source_path``."""
     paths = _paths(out_root)
 
-    def on_batch(entries: DataFrame, batch_id: int) -> None:
+    def on_new_rows(entries: DataFrame, batch_id: int) -> None:
         write_batch_delta(batch_delta(entries), paths["deltas"], batch_id)
 
-    run_deduplicated_stream(
-        spark,
-        source_path,
-        SCHEMAS["ledger_entries"],
-        ["entry_id"],
-        on_batch,
-        paths["checkpoint"],
-        files_per_batch=files_per_batch,
-        dedupe_within=("posted_at", dedupe_within) if dedupe_within else None,
+    run_incremental_stream(
+        spark, source_path, SCHEMAS["ledger_entries"], ["entry_id"], "posted_at", out_root, on_new_rows, files_per_batch
     )
 
 

@@ -2,8 +2,10 @@
 
 Play-count feeds deliver partial counts, sometimes twice, and sometimes
 long after their month. Reports are de-duplicated on the whole row across
-micro-batches and restarts (see ``cadenza.streaming.deltas``); each batch
-adds one delta per (song, month) to a table partitioned by batch and month.
+micro-batches and restarts (see ``cadenza.streaming.deltas``; a re-delivered
+copy carries its original arrival time, so it is looked up among the
+reports that arrived on that day); each batch adds one delta per (song,
+month) to a table partitioned by batch and month.
 
 Two readings of the same deltas:
 
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions.months import grace_deadline
 from cadenza.schemas import SCHEMAS
-from cadenza.streaming.deltas import read_deltas, run_deduplicated_stream, write_batch_delta
+from cadenza.streaming.deltas import read_deltas, run_incremental_stream, write_batch_delta
 
 LOG_COLUMNS = ("song_id", "play_count", "month", "logged_at")
 
@@ -56,7 +58,6 @@ def _paths(out_root: str) -> dict[str, str]:
     return {
         "deltas": f"{root}/play_totals_deltas",
         "late": f"{root}/late_play_reports",
-        "checkpoint": f"{root}/_checkpoint",
     }
 
 
@@ -78,7 +79,6 @@ def ingest_play_reports(
     source_path: str,
     out_root: str,
     files_per_batch: int | None = None,
-    dedupe_within: str | None = None,
 ) -> None:
     """Run the ingestion stream over every report file available under ``source_path``.
 
@@ -88,24 +88,15 @@ def ingest_play_reports(
     """
     paths = _paths(out_root)
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*LOG_COLUMNS).persist()
-        try:
-            write_batch_delta(batch_delta(rows), paths["deltas"], batch_id)
-            late = rows.where(F.col("logged_at") >= grace_deadline("month"))
-            write_batch_delta(late.select("song_id", "play_count", "logged_at", "month"), paths["late"], batch_id)
-        finally:
-            rows.unpersist()
-
-    run_deduplicated_stream(
-        spark,
-        source_path,
-        SCHEMAS["song_logs"],
-        LOG_COLUMNS,
-        on_batch,
-        paths["checkpoint"],
-        files_per_batch=files_per_batch,
-        dedupe_within=("logged_at", dedupe_within) if dedupe_within else None,
+    def on_new_rows(rows: DataFrame, batch_id: int) -> None:
+        write_batch_delta(batch_delta(rows), paths["deltas"], batch_id)
+        late = rows.where(F.col("logged_at") >= grace_deadline("month"))
+        write_batch_delta(
+            late.select("song_id", "play_count", "logged_at", "month"), paths["late"], batch_id, cluster=False
+        )
+
+    run_incremental_stream(
+        spark, source_path, SCHEMAS["song_logs"], LOG_COLUMNS, "logged_at", out_root, on_new_rows, files_per_batch
     )
 
 

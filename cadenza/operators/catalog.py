@@ -157,9 +157,18 @@ def episodes_by_podcast(episodes: DataFrame, ids: DataFrame | Iterable[str], kee
     """
     wanted = as_keys(episodes, ids, "podcast_id")
     listed = episodes.select("podcast_id", "episode_id", "title", "release_date")
-    if keep_empty:
-        return wanted.join(listed, "podcast_id", "left").select("podcast_id", "episode_id", "title", "release_date")
-    return listed.join(wanted, "podcast_id", "left_semi")
+    # Episodes stay on the streamed side of the join, where a podcast with a
+    # very large share of all episodes can be split over several tasks.
+    found = listed.join(wanted, "podcast_id", "left_semi")
+    if not keep_empty:
+        return found
+    empty = wanted.join(listed.select("podcast_id").distinct(), "podcast_id", "left_anti").select(
+        "podcast_id",
+        F.lit(None).cast("string").alias("episode_id"),
+        F.lit(None).cast("string").alias("title"),
+        F.lit(None).cast("date").alias("release_date"),
+    )
+    return found.unionByName(empty)
 
 
 def episodes_by_host(runs: DataFrame, episodes: DataFrame, ids: DataFrame | Iterable[str] | None = None) -> DataFrame:

@@ -102,7 +102,7 @@ def delete_rows(
     for child, columns in children:
         refs = child.select(*[F.col(c).alias(k) for c, k in zip(columns, key)])
         referenced = refs if referenced is None else referenced.unionByName(refs)
-    blocked = requested.join(referenced, key, "left_semi").withColumn("_blocked", F.lit(True))
+    blocked = requested.join(referenced.distinct(), key, "left_semi").withColumn("_blocked", F.lit(True))
     statuses = requested.join(blocked, key, "left").select(
         *key, F.when(F.col("_blocked"), F.lit("blocked")).otherwise(F.lit("deleted")).alias("status")
     )

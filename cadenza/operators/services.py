@@ -86,6 +86,16 @@ def service_statement(services: DataFrame, users: DataFrame, month: MonthArg) ->
     service, user_id, email, month, amount.
     """
     payments = subscription_payments(users, month).where(F.col("service").isNotNull())
-    return services.select("service").join(payments, "service", "left").select(
-        "service", "user_id", "email", "month", "amount"
+    known = services.select("service").distinct()
+    # Payments stream against the small service list (a service with a very
+    # large share of subscribers never lands in one task); services without
+    # payments are added from an anti join against their distinct names.
+    paid = payments.join(known, "service").select("service", "user_id", "email", "month", "amount")
+    unpaid = known.join(payments.select("service").distinct(), "service", "left_anti").select(
+        "service",
+        F.lit(None).cast("string").alias("user_id"),
+        F.lit(None).cast("string").alias("email"),
+        F.lit(None).cast("date").alias("month"),
+        F.lit(None).cast("decimal(18,2)").alias("amount"),
     )
+    return paid.unionByName(unpaid)

@@ -52,3 +52,43 @@ def test_only_needed_columns_are_read(spark):
 def test_logs_are_reduced_before_they_meet_the_catalogue(spark):
     text = plan_text(reports.album_plays_monthly(spark, data_dir("sf0.001")))
     assert text.count("HashAggregate") >= 4
+
+
+LOG_JOBS = [
+    (history, "artist_statement_history"),
+    (history, "label_statement_history"),
+    (history, "monthly_song_chart"),
+    (settlement, "label_royalties_from_logs"),
+    (settlement, "artist_payouts_from_logs"),
+    (reports, "song_plays_monthly"),
+    (reports, "artist_plays_monthly"),
+    (reports, "album_plays_monthly"),
+    (quality, "late_log_adjustments"),
+    (quality, "repeated_log_rows"),
+]
+
+
+@pytest.mark.parametrize("module,name", LOG_JOBS, ids=[n for _, n in LOG_JOBS])
+def test_raw_play_reports_never_shuffle_on_the_song_alone(spark, module, name):
+    """Raw reports are shuffled only on their whole row, after a map-side partial aggregate.
+
+    A hot song (or a report delivered many times) therefore spreads over
+    many tasks; only per-(song, month) sums travel on the song key. Checked
+    with broadcasting off, the plan a large catalogue would get.
+    """
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(module, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    blocks = text.split("\n\n")
+    for i, block in enumerate(blocks):
+        lines = block.splitlines()
+        if not lines or "Exchange" not in lines[0]:
+            continue
+        inputs = next((line for line in lines if line.startswith("Input")), "")
+        args = next((line for line in lines if line.startswith("Arguments")), "")
+        if "logged_at" in inputs and "hashpartitioning" in args:
+            assert "logged_at" in args, f"{name}: {args}"
+            assert "HashAggregate" in blocks[i - 1].splitlines()[0], f"{name}: no partial aggregate before {args}"

@@ -268,6 +268,40 @@ def unpaid_episodes(episodes: DataFrame, runs: DataFrame, hosts: DataFrame) -> D
     )
 
 
+def unmatched_play_reports(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Logged plays of song IDs missing from the catalogue, which no royalty line pays.
+
+    Play logs carry no reference to songs, so a feed can report songs the
+    catalogue does not (yet) hold. Per month: how many such song IDs, their
+    distinct reports and their plays, and the share of the month's plays
+    they are. Columns: month, songs, reports, plays, share_of_plays.
+    """
+    per_song = distinct_logs(logs).groupBy("song_id", "month").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("play_count").alias("plays")
+    )
+    flagged = per_song.join(
+        songs.select("song_id").distinct().withColumn("known", F.lit(True)), "song_id", "left"
+    )
+    unknown = F.col("known").isNull()
+    return (
+        flagged.groupBy("month")
+        .agg(
+            F.count_if(unknown).cast("bigint").alias("songs"),
+            F.sum(F.when(unknown, F.col("reports")).otherwise(F.lit(0))).cast("bigint").alias("reports"),
+            F.sum(F.when(unknown, F.col("plays")).otherwise(F.lit(0))).cast("bigint").alias("plays"),
+            F.sum("plays").alias("all_plays"),
+        )
+        .where(F.col("songs") > 0)
+        .select(
+            "month",
+            "songs",
+            "reports",
+            "plays",
+            F.round(F.col("plays") / F.col("all_plays"), 6).alias("share_of_plays"),
+        )
+    )
+
+
 def duplicate_subscriber_emails(users: DataFrame) -> DataFrame:
     """Emails shared by two or more subscribers after trimming and lower-casing.
 

@@ -188,3 +188,22 @@ LABEL_NAME_CLASHES_SQL = """
 SELECT lower(rtrim(name, ' ')) AS name_normal, COUNT(DISTINCT earner_id) AS labels
 FROM record_labels GROUP BY 1 HAVING COUNT(DISTINCT earner_id) >= 2
 """
+
+
+def unmatched_play_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, logged plays of song IDs the catalogue does not hold, which no royalty pays."""
+    t = Tables(spark, root)
+    return analytics.unmatched_play_reports(t["song_logs"], t["songs"])
+
+
+UNMATCHED_PLAY_REPORTS_SQL = """
+WITH p AS (
+    SELECT song_id, month, COUNT(*) AS reports, SUM(play_count) AS plays
+    FROM (SELECT DISTINCT song_id, play_count, month, logged_at FROM song_logs) GROUP BY 1, 2),
+f AS (SELECT p.*, p.song_id NOT IN (SELECT song_id FROM songs) AS unknown FROM p)
+SELECT month, COUNT(*) FILTER (WHERE unknown) AS songs,
+       CAST(COALESCE(SUM(reports) FILTER (WHERE unknown), 0) AS BIGINT) AS reports,
+       CAST(COALESCE(SUM(plays) FILTER (WHERE unknown), 0) AS BIGINT) AS plays,
+       ROUND(CAST(COALESCE(SUM(plays) FILTER (WHERE unknown), 0) AS DOUBLE) / SUM(plays), 6) AS share_of_plays
+FROM f GROUP BY month HAVING COUNT(*) FILTER (WHERE unknown) > 0
+"""

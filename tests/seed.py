@@ -1,8 +1,9 @@
 """A small hand-made catalogue with known answers.
 
-The figures (fees, rates, plays, ledger history) are those of the service's
-original seed data; every name, email and phone number is made up for the
-tests.
+Two subscribers, two labels with one artist each, four songs (one with a
+guest), one host with two episodes and three months of ledger history. The
+figures are chosen so every answer can be worked out by hand; every name,
+email and phone number is made up for the tests.
 """
 
 from __future__ import annotations

@@ -232,3 +232,25 @@ SELECT song_id,
             THEN 'blocked' ELSE 'deleted' END AS status
 FROM (SELECT DISTINCT song_id FROM songs WHERE release_date < DATE '1970-01-01')
 """
+
+
+def rekey_podcasts(spark: SparkSession, root: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Rename podcast IDs (``old, new``) in ``runs``, refusing podcasts that still have episodes.
+
+    Episodes refer to their podcast without a cascade, so a podcast with
+    episodes cannot change its ID; runs follow the rename of every other
+    podcast. Writes the renamed runs table and the statuses. Returns old,
+    new, status (``renamed`` or ``refused_has_episodes``).
+    """
+    t = Tables(spark, root)
+    pairs = mapping.select("old", "new").distinct()
+    with_episodes = t["podcast_episodes"].select(F.col("podcast_id").alias("old")).distinct().withColumn("_has", F.lit(True))
+    statuses = pairs.join(with_episodes, "old", "left").select(
+        "old", "new", F.when(F.col("_has"), "refused_has_episodes").otherwise("renamed").alias("status")
+    )
+    allowed = statuses.where(F.col("status") == "renamed").select("old", "new")
+    runs, _ = changes.rekey(t["runs"], "podcast_id", allowed)
+    dest = _output_root(spark, out_root, "podcasts-rekeyed")
+    write_table(runs.drop("_renamed"), dest, "runs")
+    statuses.write.mode("overwrite").parquet(f"{dest}/podcast_renames.parquet")
+    return spark.read.schema("old string, new string, status string").parquet(f"{dest}/podcast_renames.parquet")

@@ -236,3 +236,15 @@ def test_close_refuses_ambiguous_keys(spark, work_dir):
     root = seed.write_seed(spark, f"{work_dir}/tables", songs=songs)
     with pytest.raises(close.CloseRefused):
         close.run_close(spark, root, f"{work_dir}/ledgers", OPEN, "r1")
+
+
+def test_podcast_with_episodes_keeps_its_id(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    runs = seed.ROWS["runs"] + [("ph6001", "p5002")]
+    root = seed.write_seed(spark, f"{work_dir}/tables", runs=runs)
+    mapping = spark.createDataFrame([("p5001", "pod-1"), ("p5002", "pod-2")], "old string, new string")
+    statuses = change_jobs.rekey_podcasts(spark, root, mapping, f"{work_dir}/out")
+    assert as_map(statuses, "old", "status") == {"p5001": "refused_has_episodes", "p5002": "renamed"}
+    renamed = Tables(spark, f"{work_dir}/out")["runs"]
+    assert sorted(r["podcast_id"] for r in renamed.collect()) == ["p5001", "pod-2"]

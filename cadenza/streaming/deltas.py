@@ -7,18 +7,22 @@ Each micro-batch of new files goes through ``foreachBatch``:
    the shuffle at most once per input partition.
 2. Keys already ingested by earlier batches are removed with an anti join
    against the *seen* table. Seen rows carry the UTC day of their own
-   timestamp (arrival or posting time), are partitioned by that day's month
-   and sorted by the day within files. An exact copy carries the same
-   timestamp as its original, so the join reads only the month folders of
-   the days present in the batch, and within them only the row groups whose
-   day range covers those days (the day filter is pushed to the scan).
-3. The new rows are written to ``seen/batch_id=N`` and the caller aggregates
-   them into one delta per group, written to ``deltas/batch_id=N``.
-
-Every output of batch N lives in its own ``batch_id=N`` folder and is
-written with overwrite, and step 2 ignores batch N's own seen rows, so a
-replayed batch (after a failure, Spark re-runs the last uncommitted batch
-with the same id and files) recomputes and replaces exactly its own output.
+   timestamp (arrival or posting time) and are stored month first, as
+   ``seen/_day_month=M/batch_id=N``, sorted by the day within files. An
+   exact copy carries the same timestamp as its original, so the join lists
+   and reads only the month folders of the days present in the batch, and
+   within them only the row groups whose day range covers those days (the
+   day filter is pushed to the scan). The cost of a batch therefore follows
+   the months it touches, not the number of batches before it.
+3. The new rows are written to ``seen/_day_month=M/batch_id=N`` and the
+   caller aggregates them into one delta per group, written to
+   ``deltas/batch_id=N``.
+
+Every output of batch N lives in its own ``batch_id=N`` folders and is
+written with (dynamic partition) overwrite, and step 2 ignores batch N's own
+seen rows, so a replayed batch (after a failure, Spark re-runs the last
+uncommitted batch with the same id and files) recomputes and replaces
+exactly its own output.
 The stream's checkpoint records which files were committed, so a restart
 resumes after the last committed batch. Results do not depend on arrival
 order or batch boundaries, and no unbounded state is held in memory: the
@@ -108,16 +112,38 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_r
         ]
     )
     months = sorted({d.replace(day=1) for d in days})
+    candidates = [f"{seen_root.rstrip('/')}/{DAY_MONTH}={m.isoformat()}" for m in months]
+    month_folders = [folder for folder in candidates if _exists(spark, folder)]
+    if not month_folders:
+        return rows
     seen = (
         spark.read.schema(seen_schema)
         .option("basePath", seen_root)
-        .parquet(f"{seen_root.rstrip('/')}/batch_id=*")
-        .where(F.col(DAY_MONTH).isin(months) & F.col(DAY).isin(days) & (F.col("batch_id") < batch_id))
+        .parquet(*month_folders)
+        .where(F.col(DAY).isin(days) & (F.col("batch_id") < batch_id))
         .select(*key, DAY)
     )
     return rows.join(seen, [*key, DAY], "left_anti")
 
 
+def write_seen_rows(new: DataFrame, key: Sequence[str], seen_root: str, batch_id: int) -> None:
+    """Record a batch's new keys under ``seen/_day_month=M/batch_id=N``, replacing an earlier attempt.
+
+    Dynamic partition overwrite replaces only this batch's folders; the
+    rows are sorted by day so the day filter of later batches skips row
+    groups.
+    """
+    seen_rows = new.select(
+        *key, DAY, F.trunc(DAY, "month").alias(DAY_MONTH), F.lit(batch_id).cast("long").alias("batch_id")
+    ).sortWithinPartitions(DAY)
+    (
+        seen_rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_MONTH, "batch_id")
+        .parquet(seen_root)
+    )
+
+
 def run_incremental_stream(
     spark: SparkSession,
     source_path: str,
@@ -148,8 +174,7 @@ def run_incremental_stream(
         rows = batch.dropDuplicates(list(key)).withColumn(DAY, utc_day(day_of)).persist()
         new = unseen_rows(spark, rows, key, seen_root, batch_id).persist()
         try:
-            seen_rows = new.select(*key, DAY, F.trunc(DAY, "month").alias(DAY_MONTH)).sortWithinPartitions(DAY)
-            write_batch_delta(seen_rows, seen_root, batch_id, partition_by=(DAY_MONTH,), cluster=False)
+            write_seen_rows(new, key, seen_root, batch_id)
             on_new_rows(new.drop(DAY), batch_id)
         finally:
             new.unpersist()

@@ -19,7 +19,7 @@ from cadenza.operators import changes, integrity
 from cadenza.operators.reports import song_plays_in_month
 from cadenza.schemas import PRIMARY_KEYS, SCHEMAS, TABLES
 from cadenza.session import new_work_dir
-from cadenza.sources.tables import Tables, read_table, write_table
+from cadenza.sources.tables import Tables, read_raw_table, read_table, write_table
 
 PAST_MONTH = "2024-12-01"
 
@@ -48,14 +48,16 @@ def _layout(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, name: str, source_root: str, dest_root: str) -> tuple[str, int, int]:
-    """Load one raw table with its declared schema, drop exact repeats and write it, replacing any copy.
+    """Load one raw table into its declared schema, drop exact repeats and write it, replacing any copy.
 
-    Returns (name, rows read, rows written); both counts are observed during
-    the write itself, so the table is scanned once.
+    Text months, clock-time durations and other raw forms are converted on
+    the way in (``cadenza.functions.conform``). Returns (name, rows read,
+    rows written); both counts are observed during the write itself, so the
+    table is scanned once.
     """
     read_obs = Observation(f"read_{name}")
     written_obs = Observation(f"written_{name}")
-    raw = read_table(spark, source_root, name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    raw = read_raw_table(spark, source_root, name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
     # Counted after the layout exchange, so the range sampling pass does not count twice.
     clean = _layout(raw.distinct(), name).observe(written_obs, F.count(F.lit(1)).alias("rows"))
     write_table(clean, dest_root, name)

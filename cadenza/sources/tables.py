@@ -1,8 +1,10 @@
 """Table access by name under a root folder.
 
 A table ``name`` lives at ``{root}/{name}.parquet`` (a file or a folder of
-files, possibly partitioned by month). It is always read with its declared
-schema, so a file with drifted types fails loudly instead of being guessed.
+files, possibly partitioned by month). Clean tables are always read with
+their declared schema, so a file with drifted types fails loudly instead of
+being guessed. Raw exports, which the loader turns into clean tables, are
+read with their own types and converted column by column.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.schemas import MONTH_PARTITIONED, SCHEMAS
+from cadenza.functions.conform import conform
+from cadenza.schemas import MONTH_PARTITIONED, NULLABLE, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,6 +28,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
+def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Scan a raw export of a table and convert it to the declared schema.
+
+    Text months and dates, clock-time durations, 0/1 flags and narrower
+    numbers are converted; missing optional columns become null.
+    """
+    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], NULLABLE.get(name, frozenset()), name)
+
+
 def write_table(df: DataFrame, root: str, name: str, partition_by: Iterable[str] | None = None) -> str:
     """Write a table, replacing any previous copy; history tables are partitioned by month."""
     path = table_path(root, name)

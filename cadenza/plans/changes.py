@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadenza.functions.months import month_lit
 from cadenza.operators import changes, integrity
 from cadenza.operators.reports import song_plays_in_month
-from cadenza.schemas import PRIMARY_KEYS, SCHEMAS, TABLES
+from cadenza.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES
 from cadenza.session import new_work_dir
 from cadenza.sources.tables import Tables, read_raw_table, read_table, write_table
 
@@ -179,6 +179,55 @@ def append_songs(spark: SparkSession, root: str, batch: DataFrame, out_root: str
     return written.select("song_id", "album_id", "status")
 
 
+def append_to_table(spark: SparkSession, root: str, name: str, batch: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Append a batch to a catalogue table, rejecting key clashes and references to missing rows.
+
+    The key and the references checked come from the declared schema: an
+    artist needs its label, a song its album, a credit its artist and song,
+    a run its host. A batch row gets ``duplicate_key`` when its key is in
+    the table, else ``orphan_<column>`` for the first reference with no row,
+    else ``appended``; rows repeating a key within the batch are not
+    compared with each other (the key check reports them). Ledgers are not
+    appended to here: they grow through closes. Writes the new table and
+    ``{name}_appends.parquet``. Returns the key columns and status.
+    """
+    if any(fk.table == name and fk.where is not None for fk in FOREIGN_KEYS):
+        raise ValueError(f"{name} grows through closes, not appends")
+    t = Tables(spark, root)
+    key = list(PRIMARY_KEYS[name])
+    parents = [(fk.column, t[fk.parent], fk.parent_column) for fk in FOREIGN_KEYS if fk.table == name]
+    new_table, statuses = changes.append_rows(t[name], batch.select(*SCHEMAS[name].fieldNames()), key, parents)
+    dest = _output_root(spark, out_root, f"{name}-appended")
+    statuses.write.mode("overwrite").parquet(f"{dest}/{name}_appends.parquet")
+    write_table(new_table, dest, name)
+    return spark.read.parquet(f"{dest}/{name}_appends.parquet").select(*key, "status")
+
+
+def delete_from_table(spark: SparkSession, root: str, name: str, keys: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Delete rows of a table by key, refusing those another table still refers to.
+
+    The references come from the declared schema: a label is kept while an
+    artist or a ``pays`` entry names it, an artist while it has credits or
+    ``pays_artists`` entries, a host while it runs a podcast or has ``pays``
+    entries, a song while it is credited; episodes and credits are never
+    referred to. Writes the table without the deleted rows and
+    ``{name}_deletions.parquet``. Returns the key columns and status
+    (``blocked`` or ``deleted``), one row per requested key.
+    """
+    t = Tables(spark, root)
+    key = list(PRIMARY_KEYS[name])
+    children = [
+        (t[fk.table] if fk.where is None else t[fk.table].where(F.expr(fk.where)), [fk.column])
+        for fk in FOREIGN_KEYS
+        if fk.parent == name
+    ]
+    kept, statuses = changes.delete_rows(t[name], keys.select(*key), key, children)
+    dest = _output_root(spark, out_root, f"{name}-deleted")
+    write_table(kept, dest, name)
+    statuses.write.mode("overwrite").parquet(f"{dest}/{name}_deletions.parquet")
+    return spark.read.parquet(f"{dest}/{name}_deletions.parquet").select(*key, "status")
+
+
 def rekey_labels(spark: SparkSession, root: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
     """Rename record label IDs (``old, new``) and carry the change to artists and ``pays`` ledger entries.
 

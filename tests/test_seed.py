@@ -248,3 +248,53 @@ def test_podcast_with_episodes_keeps_its_id(spark, work_dir):
     assert as_map(statuses, "old", "status") == {"p5001": "refused_has_episodes", "p5002": "renamed"}
     renamed = Tables(spark, f"{work_dir}/out")["runs"]
     assert sorted(r["podcast_id"] for r in renamed.collect()) == ["p5001", "pod-2"]
+
+
+def test_appends_check_the_declared_references(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    artists = spark.createDataFrame(
+        [
+            ("ar2003", "rl3002", "Artist Three", True, 10, None, None, None),
+            ("ar2004", "rl9999", "Artist Four", True, 10, None, None, None),
+            ("ar2001", "rl3001", "Artist One again", True, 10, None, None, None),
+        ],
+        Tables(spark, root)["artists"].schema,
+    )
+    statuses = change_jobs.append_to_table(spark, root, "artists", artists, f"{work_dir}/artists")
+    assert as_map(statuses, "artist_id", "status") == {
+        "ar2003": "appended", "ar2004": "orphan_label", "ar2001": "duplicate_key"
+    }
+    assert Tables(spark, f"{work_dir}/artists")["artists"].count() == 3
+    credits = spark.createDataFrame(
+        [("ar2001", "s1001"), ("ar2001", "s1003"), ("ar2003", "s1001"), ("ar2001", "s9999")],
+        "artist_id string, song_id string",
+    )
+    statuses = change_jobs.append_to_table(spark, root, "sings", credits, f"{work_dir}/sings")
+    assert sorted(map(tuple, statuses.collect())) == [
+        ("ar2001", "s1001", "duplicate_key"),
+        ("ar2001", "s1003", "appended"),
+        ("ar2001", "s9999", "orphan_song"),
+        ("ar2003", "s1001", "orphan_artist"),
+    ]
+    assert Tables(spark, f"{work_dir}/sings")["sings"].count() == 5
+    with pytest.raises(ValueError):
+        change_jobs.append_to_table(spark, root, "ledger_entries", Tables(spark, root)["ledger_entries"])
+
+
+def test_deletes_refuse_rows_still_referred_to(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    keys = spark.createDataFrame([("ph6001",), ("ph6999",)], "earner_id string")
+    statuses = change_jobs.delete_from_table(spark, root, "podcast_hosts", keys, f"{work_dir}/hosts")
+    assert as_map(statuses, "earner_id", "status") == {"ph6001": "blocked", "ph6999": "deleted"}
+    assert Tables(spark, f"{work_dir}/hosts")["podcast_hosts"].count() == 1
+    keys = spark.createDataFrame([("pe7001",)], "episode_id string")
+    statuses = change_jobs.delete_from_table(spark, root, "podcast_episodes", keys, f"{work_dir}/episodes")
+    assert as_map(statuses, "episode_id", "status") == {"pe7001": "deleted"}
+    assert [r.episode_id for r in Tables(spark, f"{work_dir}/episodes")["podcast_episodes"].collect()] == ["pe7002"]
+    keys = spark.createDataFrame([("rl3001",)], "earner_id string")
+    statuses = change_jobs.delete_from_table(spark, root, "record_labels", keys, f"{work_dir}/labels")
+    assert as_map(statuses, "earner_id", "status") == {"rl3001": "blocked"}

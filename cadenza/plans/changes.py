@@ -179,6 +179,53 @@ def append_songs(spark: SparkSession, root: str, batch: DataFrame, out_root: str
     return written.select("song_id", "album_id", "status")
 
 
+def update_table(spark: SparkSession, root: str, name: str, updates: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Set columns of existing rows of a table from a DataFrame of changes.
+
+    ``updates`` holds the table's key columns and the columns to set, such
+    as a song's play counter, an artist's monthly listeners or a host's
+    city. A matched row takes the change's value, null included; other rows,
+    and changes matching no row, leave the table as it was. A key may be
+    repeated only by identical changes; conflicting changes are refused with
+    ``ValueError`` before anything is written, since any pick between them
+    would be arbitrary. Keys change through the re-key jobs, and references
+    are not checked here (run the reference check after). Writes and
+    returns the table.
+    """
+    key = list(PRIMARY_KEYS[name])
+    declared = SCHEMAS[name].fieldNames()
+    unknown = [c for c in updates.columns if c not in declared]
+    if unknown or not set(key) <= set(updates.columns):
+        raise ValueError(f"{name}: updates need the key {key} and declared columns only; unknown: {unknown}")
+    setting = [c for c in updates.columns if c not in key]
+    updates = updates.select(*key, *[F.col(c).cast(SCHEMAS[name][c].dataType) for c in setting]).distinct()
+    conflicts = updates.groupBy(*key).count().where(F.col("count") > 1).limit(20).collect()
+    if conflicts:
+        raise ValueError(f"{name}: conflicting updates for keys {[tuple(r)[:-1] for r in conflicts]}")
+    t = Tables(spark, root)
+    dest = _output_root(spark, out_root, f"{name}-updated")
+    write_table(changes.update_rows(t[name], updates, key), dest, name)
+    return read_table(spark, dest, name)
+
+
+def increment_table(
+    spark: SparkSession, root: str, name: str, column: str, deltas: DataFrame, out_root: str | None = None
+) -> DataFrame:
+    """Add to a counter column (such as episode listens) from rows of key and ``delta``.
+
+    Deltas of the same key add up; rows without deltas keep their value and
+    a null counter stays null. Writes the table; returns its key columns and
+    the new counter.
+    """
+    key = list(PRIMARY_KEYS[name])
+    if not isinstance(SCHEMAS[name][column].dataType, T.IntegralType) or column in key:
+        raise ValueError(f"{name}.{column} is not a counter")
+    t = Tables(spark, root)
+    dest = _output_root(spark, out_root, f"{name}-incremented")
+    write_table(changes.increment_counters(t[name], deltas.select(*key, "delta"), key, column), dest, name)
+    return read_table(spark, dest, name).select(*key, column)
+
+
 def append_to_table(spark: SparkSession, root: str, name: str, batch: DataFrame, out_root: str | None = None) -> DataFrame:
     """Append a batch to a catalogue table, rejecting key clashes and references to missing rows.
 

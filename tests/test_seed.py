@@ -298,3 +298,31 @@ def test_deletes_refuse_rows_still_referred_to(spark, work_dir):
     keys = spark.createDataFrame([("rl3001",)], "earner_id string")
     statuses = change_jobs.delete_from_table(spark, root, "record_labels", keys, f"{work_dir}/labels")
     assert as_map(statuses, "earner_id", "status") == {"rl3001": "blocked"}
+
+
+def test_updates_set_values_and_refuse_conflicts(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    cities = spark.createDataFrame(
+        [("ph6001", "Othertown"), ("ph6001", "Othertown"), ("ph6999", "Nowhere")], "earner_id string, city string"
+    )
+    hosts = change_jobs.update_table(spark, root, "podcast_hosts", cities, f"{work_dir}/hosts")
+    assert [(r.earner_id, r.city, r.flat_fee) for r in hosts.collect()] == [("ph6001", "Othertown", D("5000.00"))]
+    listeners = spark.createDataFrame([("ar2002", None)], "artist_id string, monthly_listeners long")
+    artists = change_jobs.update_table(spark, root, "artists", listeners, f"{work_dir}/artists")
+    assert as_map(artists, "artist_id", "monthly_listeners") == {"ar2001": 1000, "ar2002": None}
+    clash = spark.createDataFrame([("ar2001", 1), ("ar2001", 2)], "artist_id string, monthly_listeners long")
+    with pytest.raises(ValueError, match="conflicting"):
+        change_jobs.update_table(spark, root, "artists", clash, f"{work_dir}/clash")
+
+
+def test_increments_add_up_per_key(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    deltas = spark.createDataFrame([("pe7001", 5), ("pe7001", 7), ("pe7999", 1)], "episode_id string, delta long")
+    got = change_jobs.increment_table(spark, root, "podcast_episodes", "listen_count", deltas, f"{work_dir}/out")
+    assert as_map(got, "episode_id", "listen_count") == {"pe7001": 112, "pe7002": 200}
+    with pytest.raises(ValueError):
+        change_jobs.increment_table(spark, root, "podcast_episodes", "title", deltas)

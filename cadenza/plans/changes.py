@@ -116,7 +116,8 @@ def set_song_plays_from_logs(spark: SparkSession, root: str, out_root: str | Non
     t = Tables(spark, root)
     songs = t["songs"]
     plays = song_plays_in_month(t["song_logs"], month)
-    changes_df = songs.select("song_id").join(plays, "song_id", "left").select(
+    # One change per key, so a song key repeated in the table is not multiplied by the join.
+    changes_df = songs.select("song_id").distinct().join(plays, "song_id", "left").select(
         "song_id", F.coalesce(F.col("plays"), F.lit(0)).cast("bigint").alias("current_plays")
     )
     updated = changes.update_rows(songs, changes_df, ["song_id"])

@@ -326,3 +326,12 @@ def test_increments_add_up_per_key(spark, work_dir):
     assert as_map(got, "episode_id", "listen_count") == {"pe7001": 112, "pe7002": 200}
     with pytest.raises(ValueError):
         change_jobs.increment_table(spark, root, "podcast_episodes", "title", deltas)
+
+
+def test_counters_from_logs_keep_one_row_per_song_row(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    songs = seed.ROWS["songs"] + [seed.ROWS["songs"][0]]
+    root = seed.write_seed(spark, f"{work_dir}/tables", songs=songs)
+    got = change_jobs.set_song_plays_from_logs(spark, root, f"{work_dir}/out", month="2023-01-01")
+    assert sorted(r.song_id for r in got.collect()) == ["s1001", "s1001", "s1002", "s1003", "s1004"]

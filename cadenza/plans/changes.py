@@ -276,6 +276,14 @@ def delete_from_table(spark: SparkSession, root: str, name: str, keys: DataFrame
     return spark.read.parquet(f"{dest}/{name}_deletions.parquet").select(*key, "status")
 
 
+def _check_mapping(mapping: DataFrame, what: str) -> None:
+    """Refuse a mapping that sends one old ID to more than one new ID (it would copy rows)."""
+    split = mapping.select("old", "new").distinct().groupBy("old").count().where(F.col("count") > 1)
+    found = [r["old"] for r in split.limit(20).collect()]
+    if found:
+        raise ValueError(f"{what}: IDs mapped to more than one new ID: {found}")
+
+
 def rekey_labels(spark: SparkSession, root: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
     """Rename record label IDs (``old, new``) and carry the change to artists and ``pays`` ledger entries.
 
@@ -284,6 +292,7 @@ def rekey_labels(spark: SparkSession, root: str, mapping: DataFrame, out_root: s
     Unmapped values, orphans included, stay. Writes the three renamed
     tables. Returns table_name, column_name, rows_changed.
     """
+    _check_mapping(mapping, "record labels")
     t = Tables(spark, root)
     targets = [
         ("record_labels", "earner_id", None),
@@ -341,6 +350,7 @@ def rekey_podcasts(spark: SparkSession, root: str, mapping: DataFrame, out_root:
     podcast. Writes the renamed runs table and the statuses. Returns old,
     new, status (``renamed`` or ``refused_has_episodes``).
     """
+    _check_mapping(mapping, "podcasts")
     t = Tables(spark, root)
     pairs = mapping.select("old", "new").distinct()
     with_episodes = t["podcast_episodes"].select(F.col("podcast_id").alias("old")).distinct().withColumn("_has", F.lit(True))

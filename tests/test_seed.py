@@ -335,3 +335,12 @@ def test_counters_from_logs_keep_one_row_per_song_row(spark, work_dir):
     root = seed.write_seed(spark, f"{work_dir}/tables", songs=songs)
     got = change_jobs.set_song_plays_from_logs(spark, root, f"{work_dir}/out", month="2023-01-01")
     assert sorted(r.song_id for r in got.collect()) == ["s1001", "s1001", "s1002", "s1003", "s1004"]
+
+
+def test_rekey_refuses_one_id_mapped_twice(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    mapping = spark.createDataFrame([("rl3001", "a"), ("rl3001", "b"), ("rl3002", "c")], "old string, new string")
+    with pytest.raises(ValueError, match="rl3001"):
+        change_jobs.rekey_labels(spark, root, mapping, f"{work_dir}/out")

@@ -156,11 +156,17 @@ def ledgers_path(ledger_root: str) -> str:
 
 
 def write_ledgers(balances: DataFrame, ledger_root: str) -> str:
-    """Write the three ledgers in one job, each ledger's rows partitioned by month."""
+    """Write the three ledgers in one job, each ledger's rows partitioned by month.
+
+    Rows are rebalanced by ledger and month, so most tasks write a single
+    folder; adaptive execution splits a month too large for one task into
+    pieces of the advisory size and merges small months, so no month, however
+    busy, lands in one task.
+    """
     path = ledgers_path(ledger_root)
     (
         balances.select("party_id", "amount", "ledger", "month")
-        .repartition("ledger", "month")
+        .hint("rebalance", "ledger", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("ledger", "month")

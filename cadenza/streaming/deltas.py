@@ -62,12 +62,13 @@ def write_batch_delta(
 ) -> None:
     """Write one micro-batch's output, replacing any earlier attempt of the same batch.
 
-    With ``cluster`` (for small aggregated deltas) rows are first gathered
-    by the partition columns, so a batch writes one file per partition value
-    rather than one per task and value.
+    With ``cluster`` (for aggregated deltas) rows are first rebalanced by
+    the partition columns, so a batch writes about one file per partition
+    value rather than one per task and value; a value with more rows than
+    one task should write is split by adaptive execution.
     """
     if partition_by and cluster:
-        delta = delta.repartition(*partition_by)
+        delta = delta.hint("rebalance", *partition_by)
     writer = delta.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -284,32 +284,65 @@ def _check_mapping(mapping: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: IDs mapped to more than one new ID: {found}")
 
 
-def rekey_labels(spark: SparkSession, root: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
-    """Rename record label IDs (``old, new``) and carry the change to artists and ``pays`` ledger entries.
+def _check_no_key_clash(table: DataFrame, key: str, mapping: DataFrame, what: str) -> None:
+    """Refuse new IDs that another row keeps, or that two old IDs share (both would break the key)."""
+    moves = mapping.select("old", "new").distinct().where(F.col("new") != F.col("old"))
+    kept = table.select(F.col(key).alias("new")).distinct().join(moves.select(F.col("old").alias("new")), "new", "left_anti")
+    taken = moves.select("new").join(kept, "new", "left_semi")
+    shared = moves.groupBy("new").count().where(F.col("count") > 1).select("new")
+    found = [r["new"] for r in taken.unionByName(shared).distinct().limit(20).collect()]
+    if found:
+        raise ValueError(f"{what}: new IDs already taken or given twice: {found}")
 
-    Like ON UPDATE CASCADE: the label table, the artists' label_id and the
-    party of ``pays`` entries follow; ``pays_artists`` and play logs do not.
-    Unmapped values, orphans included, stay. Writes the three renamed
-    tables. Returns table_name, column_name, rows_changed.
+
+def rekey_table(spark: SparkSession, root: str, name: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Rename key values of a table (``old, new``) and carry the change to every table that refers to them.
+
+    Like ON UPDATE CASCADE on every declared reference: renaming an artist
+    reaches its credits (as main artist and as guest) and its
+    ``pays_artists`` entries; a label reaches its artists and ``pays``
+    entries; a host its runs and ``pays`` entries; a song its credits; an
+    album its songs. Play logs carry no reference and are not touched.
+    Unmapped values, orphans included, stay. A mapping that gives one ID two
+    new IDs, or a new ID that is already taken, is refused before anything
+    is written. Writes every renamed table, each in one job. Returns
+    table_name, column_name, rows_changed.
     """
-    _check_mapping(mapping, "record labels")
+    key = PRIMARY_KEYS[name]
+    if len(key) != 1:
+        raise ValueError(f"{name} has a composite key; re-key the tables it refers to instead")
     t = Tables(spark, root)
-    targets = [
-        ("record_labels", "earner_id", None),
-        ("artists", "label_id", None),
-        ("ledger_entries", "party_id", F.col("ledger") == "pays"),
-    ]
-    dest = _output_root(spark, out_root, "labels-rekeyed")
+    _check_mapping(mapping, name)
+    _check_no_key_clash(t[name], key[0], mapping, name)
+    targets: dict[str, list[tuple[str, F.Column | None]]] = {name: [(key[0], None)]}
+    for fk in FOREIGN_KEYS:
+        if fk.parent == name:
+            targets.setdefault(fk.table, []).append((fk.column, F.expr(fk.where) if fk.where else None))
+    dest = _output_root(spark, out_root, f"{name}-rekeyed")
     counts = []
-    for name, column, where in targets:
-        renamed, flag = changes.rekey(t[name], column, mapping, where)
-        obs = Observation(f"rekey_{name}")
-        observed = renamed.observe(obs, F.count_if(flag).alias("changed"))
-        write_table(observed.drop("_renamed"), dest, name)
-        counts.append((name, column, int(obs.get["changed"] or 0)))
+    for table_name, columns in targets.items():
+        renamed, flags = t[table_name], []
+        for column, where in columns:
+            renamed, _ = changes.rekey(renamed, column, mapping, where)
+            renamed = renamed.withColumnRenamed("_renamed", f"_renamed_{column}")
+            flags.append(column)
+        obs = Observation(f"rekey_{table_name}")
+        observed = renamed.observe(obs, *[F.count_if(F.col(f"_renamed_{c}")).alias(c) for c in flags])
+        write_table(observed.drop(*[f"_renamed_{c}" for c in flags]), dest, table_name)
+        counts.extend((table_name, c, int(obs.get[c] or 0)) for c in flags)
     return spark.createDataFrame(counts, "table_name string, column_name string, rows_changed bigint")
 
 
+def rekey_labels(spark: SparkSession, root: str, mapping: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Rename record label IDs (``old, new``) and carry the change to artists and ``pays`` ledger entries.
+
+    The label table, the artists' label_id and the party of ``pays`` entries
+    follow; ``pays_artists`` and play logs do not (see ``rekey_table``).
+    Writes the three renamed tables. Returns table_name, column_name,
+    rows_changed.
+    """
+    return rekey_table(spark, root, "record_labels", mapping, out_root)
+
 
 LOAD_CATALOGUE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_read, "

@@ -344,3 +344,36 @@ def test_rekey_refuses_one_id_mapped_twice(spark, work_dir):
     mapping = spark.createDataFrame([("rl3001", "a"), ("rl3001", "b"), ("rl3002", "c")], "old string, new string")
     with pytest.raises(ValueError, match="rl3001"):
         change_jobs.rekey_labels(spark, root, mapping, f"{work_dir}/out")
+
+
+def test_rekey_follows_every_reference_to_an_artist(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    mapping = spark.createDataFrame([("ar2002", "art-2"), ("ar9999", "art-9")], "old string, new string")
+    counts = change_jobs.rekey_table(spark, root, "artists", mapping, f"{work_dir}/out")
+    got = {(r.table_name, r.column_name): r.rows_changed for r in counts.collect()}
+    history = Tables(spark, root)["ledger_entries"]
+    artist_entries = history.where((F.col("ledger") == "pays_artists") & (F.col("party_id") == "ar2002")).count()
+    assert got == {
+        ("artists", "artist_id"): 1,
+        ("sings", "artist_id"): 2,
+        ("collaborates", "main_artist_id"): 0,
+        ("collaborates", "guest_artist_id"): 1,
+        ("ledger_entries", "party_id"): artist_entries,
+    }
+    out = Tables(spark, f"{work_dir}/out")
+    assert [tuple(r) for r in out["collaborates"].collect()] == [("ar2001", "art-2", "s1002")]
+    assert sorted(r.artist_id for r in out["artists"].collect()) == ["ar2001", "art-2"]
+
+
+def test_rekey_refuses_a_taken_id(spark, work_dir):
+    from cadenza.plans import changes as change_jobs
+
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    taken = spark.createDataFrame([("ar2002", "ar2001")], "old string, new string")
+    with pytest.raises(ValueError, match="ar2001"):
+        change_jobs.rekey_table(spark, root, "artists", taken, f"{work_dir}/a")
+    swap = spark.createDataFrame([("ar2002", "ar2001"), ("ar2001", "ar2002")], "old string, new string")
+    counts = change_jobs.rekey_table(spark, root, "artists", swap, f"{work_dir}/b")
+    assert {(r.table_name, r.column_name): r.rows_changed for r in counts.collect()}[("artists", "artist_id")] == 2

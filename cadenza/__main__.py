@@ -10,6 +10,11 @@ Commands:
 * ``apply ROOT LEDGERS``: add every run's postings to the ledger history of
   ROOT and write the three ledgers under LEDGERS.
 * ``report ROOT OUT``: write the financial report (every party and grain).
+* ``change ACTION ROOT OUT --table T --input ROWS``: a bulk change to one
+  table, from a Parquet file of rows: ``append`` (new rows), ``delete``
+  (keys), ``update`` (keys and the columns to set), ``increment`` (keys and
+  ``delta``, with ``--column``) or ``rekey`` (``old, new``). Every changed
+  table is written under OUT; the statuses or counts are printed.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from __future__ import annotations
 import argparse
 import json
 
+from pyspark.sql import SparkSession
+
 from cadenza.plans import changes, close, reports
 from cadenza.session import build_session
 from cadenza.sources.tables import Tables
@@ -41,8 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="write the financial report")
     report.add_argument("root")
     report.add_argument("out")
+    change = sub.add_parser("change", help="apply a bulk change to one table")
+    change.add_argument("action", choices=["append", "delete", "update", "increment", "rekey"])
+    change.add_argument("root")
+    change.add_argument("out")
+    change.add_argument("--table", required=True)
+    change.add_argument("--input", required=True, help="Parquet file or folder of change rows")
+    change.add_argument("--column", help="counter column, for increment")
     args = parser.parse_args(argv)
 
+    running = SparkSession.getActiveSession()
     spark = build_session(args.master, app_name=f"cadenza-{args.command}")
     if args.command == "load":
         summary = changes.load_catalogue(spark, args.source, args.dest)
@@ -57,7 +72,29 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         reports.financial_report(spark, args.root).write.mode("overwrite").parquet(args.out)
         print(args.out)
-    spark.stop()
+    elif args.command == "change":
+        print(json.dumps(run_change(spark, args)))
+    if running is None:
+        spark.stop()
+
+
+def run_change(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run one bulk change and summarise it: rows per status, rows renamed, or rows written."""
+    rows = spark.read.parquet(args.input)
+    if args.action in ("append", "delete"):
+        job = changes.append_to_table if args.action == "append" else changes.delete_from_table
+        statuses = job(spark, args.root, args.table, rows, args.out)
+        return {r["status"]: r["count"] for r in statuses.groupBy("status").count().collect()}
+    if args.action == "rekey":
+        counts = changes.rekey_table(spark, args.root, args.table, rows, args.out)
+        return {f"{r['table_name']}.{r['column_name']}": r["rows_changed"] for r in counts.collect()}
+    if args.action == "update":
+        written = changes.update_table(spark, args.root, args.table, rows, args.out)
+    else:
+        if not args.column:
+            raise SystemExit("increment needs --column")
+        written = changes.increment_table(spark, args.root, args.table, args.column, rows, args.out)
+    return {"rows": written.count()}
 
 
 if __name__ == "__main__":

@@ -5,8 +5,11 @@ Each micro-batch of new files goes through ``foreachBatch``:
 1. The batch is de-duplicated on its key. This is a grouped aggregate with a
    map-side partial step, so even a row delivered millions of times reaches
    the shuffle at most once per input partition.
-2. Keys already ingested by earlier batches are removed with an anti join
-   against the *seen* table. Seen rows carry the UTC day of their own
+2. Keys already ingested by earlier batches are removed. The *seen* table
+   is probed with the batch's keys (a semi join whose batch side can be
+   broadcast, so seen rows are filtered where they are read, never
+   shuffled), and the batch is anti-joined with the hits. Keys compare
+   null-safely, as in step 1. Seen rows carry the UTC day of their own
    timestamp (arrival or posting time) and are stored month first, as
    ``seen/_day_month=M/batch_id=N``, sorted by the day within files. An
    exact copy carries the same timestamp as its original, so the join lists
@@ -31,7 +34,10 @@ seen table is the de-duplicated copy of the input, on storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +56,20 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def arrival_day(ts: str) -> F.Column:
+    """The day a row is filed under in the seen table: its UTC day, or the epoch day without a timestamp.
+
+    The day only narrows what is read; keys are always compared in full, so
+    rows without a timestamp sharing the epoch day with real ones is harmless.
+    """
+    return F.coalesce(utc_day(ts), F.lit(dt.date(1970, 1, 1)))
+
+
+def _null_safe_match(columns: Sequence[str], prefix: str) -> F.Column:
+    """Every column equal to its prefixed twin, with null equal to null (as in de-duplication)."""
+    return reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -124,7 +144,15 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_r
         .where(F.col(DAY).isin(days) & (F.col("batch_id") < batch_id))
         .select(*key, DAY)
     )
-    return rows.join(seen, [*key, DAY], "left_anti")
+    # Probe the seen rows with the batch's keys rather than anti-joining the
+    # batch against them: the batch is the side that can be broadcast, so the
+    # seen months are filtered where they are read instead of being shuffled.
+    # Only the (at most batch-sized) hits then meet the batch.
+    columns = [*key, DAY]
+    probe = rows.select(*[F.col(c).alias(f"_probe_{c}") for c in columns])
+    hits = seen.join(probe, _null_safe_match(columns, "_probe_"), "left_semi")
+    found = hits.select(*[F.col(c).alias(f"_seen_{c}") for c in columns])
+    return rows.join(found, _null_safe_match(columns, "_seen_"), "left_anti")
 
 
 def write_seen_rows(new: DataFrame, key: Sequence[str], seen_root: str, batch_id: int) -> None:
@@ -172,7 +200,7 @@ def run_incremental_stream(
     rows = reader.parquet(folder)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(list(key)).withColumn(DAY, utc_day(day_of)).persist()
+        rows = batch.dropDuplicates(list(key)).withColumn(DAY, arrival_day(day_of)).persist()
         new = unseen_rows(spark, rows, key, seen_root, batch_id).persist()
         try:
             write_seen_rows(new, key, seen_root, batch_id)

@@ -78,21 +78,21 @@ def test_replayed_batch_replaces_its_own_seen_rows(spark, work_dir):
 
     from pyspark.sql import functions as F
 
-    from cadenza.streaming.deltas import DAY, unseen_rows, utc_day, write_seen_rows
+    from cadenza.streaming.deltas import DAY, arrival_day, unseen_rows, write_seen_rows
 
     seen_root = f"{work_dir}/seen"
     schema = "song_id string, logged_at timestamp"
     first = spark.createDataFrame(
-        [("s1", datetime(2025, 1, 31, 23, 0)), ("s2", datetime(2025, 2, 1, 1, 0))], schema
-    ).withColumn(DAY, utc_day("logged_at"))
+        [("s1", datetime(2025, 1, 31, 23, 0)), ("s2", datetime(2025, 2, 1, 1, 0)), ("s4", None)], schema
+    ).withColumn(DAY, arrival_day("logged_at"))
     write_seen_rows(first, ["song_id", "logged_at"], seen_root, 0)
     months = sorted(p for p in os.listdir(seen_root) if p.startswith("_day_month="))
-    assert months == ["_day_month=2025-01-01", "_day_month=2025-02-01"]
+    assert months == ["_day_month=1970-01-01", "_day_month=2025-01-01", "_day_month=2025-02-01"]
 
-    # Batch 1 repeats s1 and adds s3; it runs twice, as after a failure before its commit.
+    # Batch 1 repeats s1 and the untimed s4 and adds s3; it runs twice, as after a failure before its commit.
     second = spark.createDataFrame(
-        [("s1", datetime(2025, 1, 31, 23, 0)), ("s3", datetime(2025, 2, 2, 0, 0))], schema
-    ).withColumn(DAY, utc_day("logged_at"))
+        [("s1", datetime(2025, 1, 31, 23, 0)), ("s3", datetime(2025, 2, 2, 0, 0)), ("s4", None)], schema
+    ).withColumn(DAY, arrival_day("logged_at"))
     for _ in range(2):
         new = unseen_rows(spark, second, ["song_id", "logged_at"], seen_root, 1)
         assert sorted(r.song_id for r in new.collect()) == ["s3"]
@@ -100,4 +100,4 @@ def test_replayed_batch_replaces_its_own_seen_rows(spark, work_dir):
 
     everything = spark.read.option("basePath", seen_root).parquet(seen_root)
     counts = everything.groupBy("song_id").agg(F.count("*").alias("n")).collect()
-    assert sorted((r.song_id, r.n) for r in counts) == [("s1", 1), ("s2", 1), ("s3", 1)]
+    assert sorted((r.song_id, r.n) for r in counts) == [("s1", 1), ("s2", 1), ("s3", 1), ("s4", 1)]

@@ -30,13 +30,24 @@ def append_rows(
     a ``status`` column.
     """
     key = list(key)
-    existing = table.select(*key).distinct().withColumn("_clash", F.lit(True))
+    # The table and its parents are probed with the batch's values (a semi
+    # join whose batch side can be broadcast), so only matching keys leave
+    # the scan, instead of de-duplicating every key of the table.
+    existing = (
+        table.select(*key).join(new.select(*key).distinct(), key, "left_semi").distinct().withColumn("_clash", F.lit(True))
+    )
     checked = new.join(existing, key, "left")
     status = F.when(F.col("_clash"), F.lit("duplicate_key"))
     flags = []
     for column, parent, parent_column in parents:
         flag = f"_has_{column}"
-        found = parent.select(F.col(parent_column).alias(column)).distinct().withColumn(flag, F.lit(True))
+        wanted = new.select(column).where(F.col(column).isNotNull()).distinct()
+        found = (
+            parent.select(F.col(parent_column).alias(column))
+            .join(wanted, column, "left_semi")
+            .distinct()
+            .withColumn(flag, F.lit(True))
+        )
         checked = checked.join(found, column, "left")
         status = status.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan_{column.removesuffix('_id')}"))
         flags.append(flag)

@@ -111,12 +111,14 @@ def delete_rows(
     requested = keys.select(*key).distinct()
     referenced = None
     for child, columns in children:
-        refs = child.select(*[F.col(c).alias(k) for c, k in zip(columns, key)])
+        # Only references to a requested key leave the child's scan (the
+        # requested keys are the side that can be broadcast).
+        refs = child.select(*[F.col(c).alias(k) for c, k in zip(columns, key)]).join(requested, key, "left_semi")
         referenced = refs if referenced is None else referenced.unionByName(refs)
     if referenced is None:
         statuses = requested.withColumn("status", F.lit("deleted"))
         return table.join(requested, key, "left_anti"), statuses
-    blocked = requested.join(referenced.distinct(), key, "left_semi").withColumn("_blocked", F.lit(True))
+    blocked = referenced.distinct().withColumn("_blocked", F.lit(True))
     statuses = requested.join(blocked, key, "left").select(
         *key, F.when(F.col("_blocked"), F.lit("blocked")).otherwise(F.lit("deleted")).alias("status")
     )

@@ -92,3 +92,28 @@ def test_raw_play_reports_never_shuffle_on_the_song_alone(spark, module, name):
         if "logged_at" in inputs and "hashpartitioning" in args:
             assert "logged_at" in args, f"{name}: {args}"
             assert "HashAggregate" in blocks[i - 1].splitlines()[0], f"{name}: no partial aggregate before {args}"
+
+
+def test_seen_keys_are_probed_without_a_shuffle(spark, work_dir):
+    """A stream batch finds its already-ingested keys by broadcasting itself over the seen scan.
+
+    The seen table grows with everything ever ingested; a batch must never
+    shuffle it. The plan is taken after execution, when adaptive execution
+    has fixed the join strategy from the batch's measured size.
+    """
+    from cadenza.sources.tables import read_table
+    from cadenza.streaming.deltas import DAY, arrival_day, unseen_rows, write_seen_rows
+
+    columns = ["song_id", "play_count", "month", "logged_at"]
+    logs = read_table(spark, data_dir("sf0.001"), "song_logs").dropDuplicates(columns)
+    seen_root = f"{work_dir}/seen"
+    write_seen_rows(logs.withColumn(DAY, arrival_day("logged_at")), columns, seen_root, 0)
+    batch = logs.limit(50).withColumn(DAY, arrival_day("logged_at")).persist()
+    new = unseen_rows(spark, batch, columns, seen_root, 1)
+    assert new.count() == 0
+    text = plan_text(new, "simple")
+    assert "LeftSemi, BuildRight" in text
+    seen_scan = next(line for line in text.splitlines() if "FileScan" in line and "_day_month" in line)
+    above_scan = text[: text.index(seen_scan)].splitlines()[-3:]
+    assert not any("Exchange hashpartitioning" in line for line in above_scan), above_scan
+    batch.unpersist()

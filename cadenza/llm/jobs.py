@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, fingerprints, packing, secrets, toxicity, url_rules
+from cadenza.llm import bpe, fingerprints, near_duplicates, packing, quality, secrets, toxicity, url_rules
 from cadenza.llm.sources import corpus_table
 
 
@@ -67,3 +67,15 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
     )
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    judged = quality.judge_quality(corpus_table(spark, root, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.similar_groups(corpus_table(spark, root, "documents"))

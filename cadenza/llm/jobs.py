@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, fingerprints, near_duplicates, packing, quality, secrets, toxicity, url_rules
+from cadenza.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, passages, quality, secrets, toxicity, url_rules
 from cadenza.llm.sources import corpus_table
 
 
@@ -79,3 +79,14 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.similar_groups(corpus_table(spark, root, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with earlier ones."""
+    return passages.repeated_passages(corpus_table(spark, root, "documents"))
+
+
+def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    docs = corpus_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, "n_removed_lines")

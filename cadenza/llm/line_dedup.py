@@ -1,76 +1,136 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
 A line is the set of its five-word runs, and two lines match at a Jaccard
-similarity of 0.75. The join is exact and built from DataFrame operations
-alone. The runs of every line are ordered by rarity: their frequencies are
-counted in a table of fixed size, which suffices to put common runs last.
-Matching lines share one of the first runs (the prefix); their lengths and
-the places of the shared run must leave room for enough overlap; and what is
-left has its whole sets compared. Exact copies are removed by their hash
-beforehand, and each line first meets only the earliest line with the same
-run, so large groups of alike lines are settled without all their pairs.
+similarity of 0.75. The join is exact. The runs of every line are ordered by
+rarity: their frequencies are counted in a table of fixed size, which
+suffices to put common runs last. Matching lines share one of the first runs
+(the prefix); their lengths and the places of the shared run must leave room
+for enough overlap; and what is left has its whole sets compared. Exact
+copies are removed by their hash beforehand, and each line first meets only
+the earliest line with the same run, so large groups of alike lines are
+settled without all their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.shingles import placed_word_hashes, run_hashes
 from cadenza.llm.sources import saved, small_enough
 
-SPACE = r"[ \t-\r]+"
 WORDS, PERCENT = 5, 75
 #: Counters for the frequencies of runs.
 BUCKETS = 1 << 16
-#: Runs in a bucket this many times fuller than usual are common, in steps.
-COMMON = (2, 8, 64)
-RUN_BITS = 60
-
-
-def line_mark(line: Column, number: Column) -> Column:
-    """Names a line within its document, by its number and text."""
-    return F.xxhash64(number, line)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines of at least WORDS words: doc, number, mark and runs, the hashes of their distinct runs in line order."""
-    split = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    words = split.where("doc is not null").select(
-        "doc", "number", line_mark(F.col("line"), F.col("number")).alias("mark"), F.array_remove(F.split(F.lower("line"), SPACE), "").alias("words")
-    )
-    places = F.sequence(F.lit(1), F.size("words") - (WORDS - 1))
-    runs = F.array_distinct(F.transform(places, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice("words", i, WORDS)), 64 - RUN_BITS)))
-    return words.where(F.size("words") >= WORDS).select("doc", "number", "mark", runs.alias("runs"))
-
-
-def _rarity(lines: DataFrame) -> list[list[int]]:
-    """Buckets of common runs, one list for each step of COMMON."""
-    bucket = F.explode(F.transform("runs", lambda r: r % BUCKETS)).alias("bucket")
-    counts = {r.bucket: r.n for r in lines.select(bucket).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
-    usual = sum(counts.values()) / BUCKETS
-    least = usual + 10 * (usual**0.5 + 1)  # beyond what chance puts into a bucket
-    return [[b for b, n in counts.items() if n >= max(least, step * usual)] for step in COMMON]
+#: A run's order is the rank of its bucket's count, then its hash in this many bits.
+HASH_BITS = 47
+GROUPED = "run long, doc long, number int, n int, at int, doc2 long, number2 int, n2 int, at2 int"
 
 
-def _prefix(common: list[list[int]]) -> Column:
-    """The rarest runs of a line, as many as a matching line cannot all lack."""
+def line_runs(text: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Number and distinct runs of each line of at least WORDS words."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    words, starts = placed_word_hashes(data)
+    if len(words) < WORDS:
+        return
+    runs = run_hashes(words, WORDS) & np.uint64((1 << HASH_BITS) - 1)
+    borders = [0, *np.searchsorted(starts, np.flatnonzero(data == 10)).tolist(), len(words)]
+    for number, (first, end) in enumerate(zip(borders, borders[1:])):
+        if end - first >= WORDS:
+            yield number, np.unique(runs[first : end - WORDS + 1])
 
-    def ordered(run: Column) -> Column:
-        rank = F.lit(0)
-        for i, buckets in enumerate(common):
-            if buckets:
-                rank = F.when((run % BUCKETS).isin(buckets), i + 1).otherwise(rank)
-        return run + F.shiftleft(rank.cast("long"), RUN_BITS)
 
-    size = F.size("runs")
-    return F.slice(F.sort_array(F.transform("runs", ordered)), F.lit(1), size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-
-
-def _possible(later: str, earlier: str) -> Column:
-    """Length and positional filters for two lines that share a run; ``n`` is a line's size, ``at`` the run's place."""
-    n, m = F.col(f"{later}.n"), F.col(f"{earlier}.n")
-    room = F.least(n - F.col(f"{later}.at"), m - F.col(f"{earlier}.at"))
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * room >= PERCENT * (n + m))
+def line_mark(line: str, number: int) -> int:
+    """Names a line within its document, by its number and text."""
+    return xxhash.xxh3_64_intdigest(line.encode(), number) - (1 << 63)
+
+
+def run_ranks(docs: DataFrame) -> np.ndarray:
+    """For each bucket of runs, the rank of its count among all buckets."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                for _, runs in line_runs(text or ""):
+                    np.add.at(total, (runs % np.uint64(BUCKETS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    counts = np.zeros(BUCKETS, np.int64)
+    for row in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        counts[row.bucket] = row.n
+    ranks = np.empty(BUCKETS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    return ranks
+
+
+def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
+    """Lines of a text: number, mark, hash of the set, its size, and its rarest runs by ``ranks``, or all without it."""
+
+    @F.arrow_udf("array<struct<number:int,mark:bigint,hash:bigint,n:int,runs:array<bigint>>>")
+    def found(texts: pa.Array) -> pa.Array:
+        numbers, marks, hashes, sizes, sets, ends = [], [], [], [], [], [0]
+        for text in texts.to_pylist():
+            lines = (text or "").split("\n")
+            for number, runs in line_runs(text or ""):
+                numbers.append(number)
+                marks.append(line_mark(lines[number], number))
+                hashes.append(xxhash.xxh3_64_intdigest(runs.tobytes()) - (1 << 63))
+                sizes.append(len(runs))
+                if ranks is not None:
+                    ordered = np.sort(runs + (ranks[(runs % np.uint64(BUCKETS)).astype(np.int64)] << np.uint64(HASH_BITS)))
+                    runs = ordered[: len(runs) - -(-len(runs) * PERCENT // 100) + 1]
+                sets.append(runs)
+            ends.append(len(numbers))
+        offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+        values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+        columns = [pa.array(numbers, pa.int32()), pa.array(marks, pa.int64()), pa.array(hashes, pa.int64()), pa.array(sizes, pa.int32())]
+        rows = pa.StructArray.from_arrays([*columns, pa.ListArray.from_arrays(offsets, values)], ["number", "mark", "hash", "n", "runs"])
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), rows)
+
+    return found(text)
+
+
+def _with_earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give every line that shares a run the earliest line with it; rows come sorted by run, document and number.
+
+    Memory holds one batch; a group may span any number of batches.
+    """
+    names = ["run", "doc", "number", "n", "at"]
+    head = None  # the first row of the last group so far
+    alone = False  # and whether it is still without others, so not yet given out
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if not len(columns[0]):
+            continue
+        if head is not None:
+            columns = [np.concatenate(x) for x in zip(head, columns)]
+        run = columns[0]
+        begins = np.concatenate(([True], run[1:] != run[:-1]))
+        heads = np.maximum.accumulate(np.where(begins, np.arange(len(run)), 0))
+        given = np.zeros(len(run), bool)
+        given[~begins] = True
+        given[heads[~begins]] = True
+        last = heads[-1]
+        given_before = head is not None and not alone
+        alone = not given[last] and not (last == 0 and given_before)
+        if given_before:
+            given[0] = False
+        out = [c[given] for c in columns] + [c[heads[given]] for c in columns[1:]]
+        head = [c[last : last + 1] for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=[*names, "doc2", "number2", "n2", "at2"])
+
+
+def _possible(n: str, at: str, m: str, place: str) -> Column:
+    """Length and positional filters for two lines of n and m runs that share the one at these places."""
+    room = F.least(F.col(n) - F.col(at), F.col(m) - F.col(place))
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * room >= PERCENT * (F.col(n) + F.col(m)))
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -84,37 +144,46 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines (doc, number, mark) that match a line of a smaller doc_id, or an earlier line of their document."""
-    lines = _lines(docs)
-    common = _rarity(lines)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("doc"), "text")
     line = F.struct("doc", "number")
-    known = saved(
-        lines.select("doc", "number", "mark", F.xxhash64("runs").alias("hash"), F.size("runs").alias("n"), _prefix(common).alias("prefix"))
-    )
+    known = saved(texts.select("doc", F.inline(line_sets(F.col("text"), run_ranks(texts)))))
     firsts = known.groupBy("hash").agg(F.min(line).alias("first"))
-    copies = saved(known.select("doc", "number", "mark", "hash").join(firsts, "hash").where(line != F.col("first")).drop("first", "hash"))
+    copies = saved(known.select("doc", "number", "mark", "hash").join(firsts, "hash").where(line != F.col("first")).select("doc", "number", "mark"))
 
     distinct = known.join(small_enough(copies.select("doc", "mark"), 40), ["doc", "mark"], "left_anti")
-    uses = distinct.select("doc", "number", "n", F.posexplode("prefix").alias("at", "run"))
-    shared_runs = uses.groupBy("run").agg(F.count(F.lit(1)).alias("lines"), F.min("doc").alias("first")).where("lines > 1")
-    shared = saved(uses.join(shared_runs, "run").select("run", "doc", "number", "n", "at", "first"))
+    uses = distinct.select(F.explode(F.transform("runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("use"), "doc", "number", "n")
+    uses = uses.select("use.run", "doc", "number", "n", "use.at")
+    shared = saved(uses.repartition("run").sortWithinPartitions("run", "doc", "number").mapInArrow(_with_earliest, GROUPED))
 
     wanted = saved(shared.select("doc", "number").distinct())
-    holders = small_enough(saved(wanted.select("doc").distinct()), 16)
-    again = _lines(docs.join(holders.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi"))
-    sets = saved(again.join(small_enough(wanted, 24), ["doc", "number"]).select("doc", "number", "runs"))
+    holders = saved(wanted.select("doc").distinct())
+    again = texts.join(small_enough(holders, 16), "doc", "left_semi").select("doc", F.inline(line_sets(F.col("text"), None)))
+    sets = saved(again.join(small_enough(wanted, 24), ["doc", "number"]).select("doc", "number", "runs").dropDuplicates(["doc", "number"]))
+
+    later = (F.col("doc") > F.col("doc2")) | (F.col("doc") == F.col("doc2")) & (F.col("number") > F.col("number2"))
+    pair = ["doc", "number", "doc2", "number2"]
+    settled = saved(_matching(shared.where(later & _possible("n", "at", "n2", "at2")).select(*pair).distinct(), sets))
+
+    # Lines that their earliest neighbours do not match meet the others.
+    own = shared.select("run", "doc", "number", "n", "at")
+    others = own.toDF("run", "doc2", "number2", "n2", "at2")
+    met = own.join(settled, ["doc", "number"], "left_anti").join(others, "run").where(later & _possible("n", "at", "n2", "at2"))
+    found = saved(settled.unionByName(_matching(met.select(*pair).distinct(), sets)))
+    return copies.unionByName(known.join(small_enough(found, 24), ["doc", "number"]).select("doc", "number", "mark"))
+
+
+def remove_lines(text: Column, marks: Column) -> Column:
+    """The text without the lines that ``marks`` name."""
 
-    heads = shared.where("doc = first").groupBy("run").agg(F.min(F.struct("number", "doc", "n", "at")).alias("head"))
-    later = F.struct("l.doc", "l.number")
-    met = shared.alias("l").join(heads.select("run", "head.*").alias("e"), "run")
-    pair = [F.col("l.doc"), F.col("l.number"), F.col("e.doc").alias("doc2"), F.col("e.number").alias("number2")]
-    tried = met.where((later > F.struct("e.doc", "e.number")) & _possible("l", "e")).select(*pair).distinct()
-    settled = saved(_matching(tried, sets))
+    @F.arrow_udf("string")
+    def kept(texts: pa.Array, gone: pa.Array) -> pa.Array:
+        out = []
+        for text, named in zip(texts.to_pylist(), gone.to_pylist()):
+            named = set(named or ())
+            out.append(text and "\n".join(x for i, x in enumerate(text.split("\n")) if not named or line_mark(x, i) not in named))
+        return pa.array(out, pa.string())
 
-    open_lines = shared.join(settled, ["doc", "number"], "left_anti")
-    met = open_lines.alias("l").join(shared.alias("e"), "run").where((later > F.struct("e.doc", "e.number")) & _possible("l", "e"))
-    found = settled.unionByName(_matching(met.select(*pair).distinct(), sets))
-    marks = known.select("doc", "number", "mark").join(small_enough(saved(found), 24), ["doc", "number"])
-    return copies.unionByName(marks.select(*copies.columns))
+    return kept(text, marks)
 
 
 def without_repeated_lines(docs: DataFrame, removed_column: str | None = None) -> DataFrame:
@@ -128,12 +197,9 @@ def without_repeated_lines(docs: DataFrame, removed_column: str | None = None) -
     number of lines removed.
     """
     gone = saved(repeated_lines(docs).groupBy("doc").agg(F.collect_set("mark").alias("_gone")).withColumnRenamed("doc", "_doc"))
-    size = gone.agg(F.sum(F.size("_gone"))).first()[0] or 0
-    rows = docs.join(small_enough(gone, 40 + 8 * size // max(1, gone.count())), F.col("doc_id") == F.col("_doc"), "left")
-    before = F.split("text", "\n")
-    kept = F.filter(before, lambda line, i: ~F.array_contains("_gone", line_mark(line, i)))
-    rows = rows.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    documents, marks = gone.agg(F.count(F.lit(1)), F.sum(F.size("_gone"))).first()
+    rows = docs.join(small_enough(gone, 40 + 8 * (marks or 0) // max(1, documents)), F.col("doc_id") == F.col("_doc"), "left")
     if removed_column:
-        rows = rows.withColumn(removed_column, F.coalesce(F.size(before) - F.size("_kept"), F.lit(0)).cast("long"))
-    rows = rows.withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text")).drop("_doc", "_gone", "_kept")
+        rows = rows.withColumn(removed_column, F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
+    rows = rows.withColumn("text", remove_lines(F.col("text"), F.col("_gone"))).drop("_doc", "_gone")
     return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows

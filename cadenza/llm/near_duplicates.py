@@ -8,7 +8,8 @@ filter of each order, and only candidates have their whole sets compared.
 
 Prefixes hold at most PREFIX n-grams. For a pair at the threshold of 0.75,
 the chance that fewer than SHARED of the PREFIX smallest n-grams of its union
-are common is below 1e-17 in an order, less than that of a hash collision.
+are common is below 1e-13 in an order. The second order is looked at only for
+documents that pass the first.
 
 Large groups are not compared pair by pair. Equal sets count as one
 document. In each n-gram's group, documents are first compared with a single
@@ -31,7 +32,7 @@ from cadenza.operators.graph import connected_components
 
 WORDS = 5
 PERCENT = 75
-ORDERS, PREFIX, SHARED = 2, 40, 5
+ORDERS, PREFIX, SHARED = 2, 40, 8
 NO_ID = -(1 << 63)
 
 
@@ -100,28 +101,32 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = docs.select(F.coalesce(F.col(id_column), F.lit(NO_ID)).alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = saved(named.select("id", F.monotonically_increasing_id().alias("row"), ngrams(F.col("text"), WORDS, whole=False).alias("s")).select("id", "row", "s.*"))
     nodes = saved(rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("node")))
-    distinct = rows.join(nodes, rows["row"] == nodes["node"], "left_semi")
-    uses = distinct.select(
-        F.col("row").alias("node"), "n", F.size("grams").alias("size"), F.posexplode("grams").alias("at", "gram")
-    ).select("node", "n", F.floor(F.col("at") * ORDERS / F.col("size")).cast("int").alias("place"), "gram")
-    common = uses.groupBy("place", "gram").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    shared = saved(uses.join(common, ["place", "gram"]))
-
-    hopeful = _in_each_order(shared, ["node"], F.first("n"))
-    support = shared.groupBy("node").agg(F.sum("documents").alias("support")).join(hopeful, "node")
-    shared = saved(shared.join(support, "node"))
-    wanted = saved(rows.join(shared.select("node").distinct(), F.col("row") == F.col("node")).select("node", "id", "digest"))
-    sets = saved(
-        named.join(small_enough(wanted.select("id").distinct(), 16), "id", "left_semi")
-        .select("id", ngrams(F.col("text"), WORDS, whole=True).alias("s"))
-        .select("id", "s.digest", "s.grams")
-        .join(small_enough(wanted, 100), ["id", "digest"])
-        .select("node", "grams")
-    )
+    copies = saved(rows.select("digest", "row").join(nodes, "digest").where("row <> node").select("row"))
+    hopeful = rows.where("n > 0").join(small_enough(copies, 16), "row", "left_anti").select(F.col("row").alias("node"), "id", "n", "digest", "grams")
+    orders = []
+    for place in range(ORDERS):
+        size = (F.size("grams") / ORDERS).cast("int")
+        uses = hopeful.select("node", "n", F.explode(F.slice("grams", size * place + 1, size)).alias("gram"))
+        common = uses.groupBy("gram").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+        orders.append(saved(uses.join(common, "gram").withColumn("place", F.lit(place))))
+        passed = saved(orders[-1].groupBy("node").agg(F.count(F.lit(1)).alias("common"), F.first("n").alias("n")).where(F.col("common") >= _needed(F.col("n"))).select("node"))
+        hopeful = saved(hopeful.join(small_enough(passed, 16), "node", "left_semi"))
+    shared = orders[0].unionByName(orders[1])
+    support = shared.groupBy("node").agg(F.sum("documents").alias("support"))
+    shared = saved(shared.join(small_enough(passed, 16), "node", "left_semi").join(support, "node"))
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        """Whole sets of the documents in pairs (a, b)."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = saved(hopeful.select("node", "id", "digest").join(ends, "node"))
+        texts = named.join(small_enough(wanted.select("id").distinct(), 16), "id", "left_semi")
+        sets = texts.select("id", ngrams(F.col("text"), WORDS, whole=True).alias("s")).select("id", "s.digest", "s.grams")
+        return saved(sets.join(small_enough(wanted, 100), ["id", "digest"]).select("node", "grams"))
 
     pivots = shared.groupBy("place", "gram").agg(F.max(F.struct("support", "node")).alias("pivot"))
     stars = shared.join(pivots, ["place", "gram"]).where("node <> pivot.node").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), "place", "n")
-    links = saved(_verified(_in_each_order(stars, ["a", "b"], F.first("n")), sets).distinct())
+    pairs = saved(_in_each_order(stars, ["a", "b"], F.first("n")))
+    links = saved(_verified(pairs, sets_of(pairs)).distinct())
     groups = saved(connected_components(links))
 
     # What is left are links between components, met in the n-grams that several components share.
@@ -132,7 +137,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     other = apart.select("place", "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     close = (F.col("component") < F.col("other")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
     met = apart.withColumnRenamed("node", "a").join(other, ["place", "gram"]).where(close)
-    more = saved(_verified(_in_each_order(met, ["a", "b"], F.first(F.greatest("n", "m"))), sets).distinct())
+    pairs = saved(_in_each_order(met, ["a", "b"], F.first(F.greatest("n", "m"))))
+    more = saved(_verified(pairs, sets_of(pairs)).distinct())
     if not more.isEmpty():
         groups = saved(connected_components(links.unionByName(more).distinct()))
 

@@ -37,16 +37,20 @@ def _powers_of_base(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word of the text, in order."""
-    data = np.frombuffer(text.encode(), np.uint8)
+    return placed_word_hashes(np.frombuffer(text.encode(), np.uint8))[0]
+
+
+def placed_word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a text's bytes, with the byte at which each word starts."""
     if not len(data):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     inside = np.concatenate(([False], ~SPACE[data], [False]))
     border = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = border[::2], border[1::2]
     powers, inverses = _powers_of_base(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)), starts
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -33,9 +33,9 @@ PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 #: The vocabulary writes bytes without a printable Latin-1 character as letters from U+0100 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-CACHED_CHUNKS = 250_000
-CACHED_PAIRS = 300_000
-CHARS_AT_ONCE = 4_000_000
+CACHED_CHUNKS = 120_000
+CACHED_PAIRS = 150_000
+CHARS_AT_ONCE = 3_000_000
 
 
 class WordEncoder:

@@ -32,7 +32,7 @@ from cadenza.operators.graph import connected_components
 
 WORDS = 5
 PERCENT = 75
-ORDERS, PREFIX, SHARED = 2, 40, 8
+ORDERS, PREFIX, SHARED = 2, 64, 20
 NO_ID = -(1 << 63)
 
 

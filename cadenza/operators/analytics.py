@@ -335,9 +335,11 @@ def label_name_clashes(labels: DataFrame) -> DataFrame:
 def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int = 6, last_month=None) -> DataFrame:
     """Forecast next month's plays per catalogue song with a least-squares trend.
 
-    Over the last ``history_months`` months of history (``t = 1..k``, a month
-    without reports counting as 0 plays), fit ``plays = a + b t`` and
-    extrapolate to ``t = k + 1``, floored at 0. Months without reports are
+    The trend is that of the last ``history_months`` months (``t = 1..k``, a
+    month without reports counting as 0 plays): fit ``plays = a + b t`` and
+    extrapolate to ``t = k + 1``, floored at 0. Every catalogue song that was
+    ever played has a row, with all its plays as ``history_plays``; one not
+    played in those months is forecast at 0. Months without reports are
     handled in closed form (they add to the t sums only), so no song-by-
     month grid is built. ``accrued_royalty`` is the forecast times the
     song's rate, what would be accrued before the logs arrive.
@@ -358,11 +360,12 @@ def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int =
     windowed = (
         plays.withColumn("last_month", last)
         .withColumn("t", F.lit(k) - F.months_between("last_month", "month").cast("int"))
-        .where((F.col("t") >= 1) & (F.col("t") <= k))
+        .where(F.col("t") <= k)
+        .withColumn("recent", F.when(F.col("t") >= 1, F.col("plays")).otherwise(0))
     )
     sums = windowed.groupBy("song_id", "last_month").agg(
-        F.sum("plays").cast("double").alias("sy"),
-        F.sum(F.col("t") * F.col("plays")).cast("double").alias("sty"),
+        F.sum("recent").cast("double").alias("sy"),
+        F.sum(F.col("t") * F.col("recent")).cast("double").alias("sty"),
         F.sum("plays").cast("bigint").alias("history_plays"),
     )
     st = k * (k + 1) / 2.0

@@ -27,7 +27,7 @@ from cadenza.operators.reports import ledger_history
 from cadenza.operators.settlement import month_postings
 from cadenza.schemas import FOREIGN_KEYS, MONEY
 from cadenza.session import new_work_dir
-from cadenza.sources.tables import Tables
+from cadenza.sources.tables import Tables, path_exists
 
 OPEN_MONTH = "2025-01-01"
 FIRST_RUN = "close-2025-01-r1"
@@ -44,6 +44,9 @@ PAYING_KEYS = {
     "podcast_episodes": ("episode_id",),
 }
 
+# Tables whose identical rows a close counts once.
+PAYING_TABLES = (*PAYING_KEYS, "sings", "collaborates", "runs")
+
 # References a close follows; an orphan pays nobody, and is reported.
 PAYING_EDGES = tuple(
     fk for fk in FOREIGN_KEYS if fk.table in {"artists", "sings", "collaborates", "runs"}
@@ -96,6 +99,16 @@ def read_postings(spark: SparkSession, ledger_root: str) -> DataFrame:
     )
 
 
+def check_run_month(spark: SparkSession, ledger_root: str, month: str, run_id: str) -> None:
+    """Refuse a run that was posted to another month: applying it would pay both."""
+    if not path_exists(spark, postings_path(ledger_root)):
+        return
+    elsewhere = read_postings(spark, ledger_root).where((F.col("run_id") == run_id) & (F.col("month") != F.lit(as_month(month))))
+    posted = elsewhere.select("month").first()
+    if posted:
+        raise CloseRefused(f"run {run_id} is already posted to {posted.month}")
+
+
 def run_close(
     spark: SparkSession,
     root: str,
@@ -109,9 +122,11 @@ def run_close(
 
     With ``include_fees`` false only the outgoing money is posted (hosts,
     labels, artists and their deduction). Returns the run's postings as
-    written (the month and run_id filters prune to its partition).
+    written (the month and run_id filters prune to its partition). A run_id
+    belongs to one month; identical rows of a paying table count once.
     """
-    tables = Tables(spark, root)
+    check_run_month(spark, ledger_root, month, run_id)
+    tables = Tables(spark, root).without_repeats(PAYING_TABLES)
     if check:
         orphans = check_close_inputs(tables)
         orphans.write.mode("overwrite").parquet(

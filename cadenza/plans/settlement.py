@@ -228,7 +228,8 @@ ARTIST_PAYOUTS_FROM_LOGS_SQL = _ARTIST_SPLIT_SQL.format(
 
 def month_close_summary(spark: SparkSession, root: str, month: str = OPEN_MONTH) -> DataFrame:
     """One line for the close: fees, host payouts, label royalties, artist shares and net revenue."""
-    return settlement.close_summary(Tables(spark, root), month)
+    paying = ("users", "record_labels", "podcast_hosts", "artists", "songs", "podcast_episodes", "sings", "collaborates", "runs")
+    return settlement.close_summary(Tables(spark, root).without_repeats(paying), month)
 
 
 def subscription_payments(spark: SparkSession, root: str, month: str = OPEN_MONTH) -> DataFrame:

@@ -21,6 +21,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(
@@ -79,3 +87,7 @@ class Tables(Mapping[str, DataFrame]):
         merged = dict(self._frames)
         merged.update(frames)
         return Tables(self.spark, self.root, merged)
+
+    def without_repeats(self, names: Iterable[str]) -> "Tables":
+        """The same tables, of which those named count identical rows once."""
+        return self.replace(**{name: self[name].distinct() for name in names})

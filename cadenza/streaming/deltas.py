@@ -43,6 +43,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.sources.tables import path_exists
+
 DAY = "_day"
 DAY_MONTH = "_day_month"
 
@@ -70,13 +72,6 @@ def _null_safe_match(columns: Sequence[str], prefix: str) -> F.Column:
     return reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in columns])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def write_batch_delta(
     delta: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ("month",), cluster: bool = True
 ) -> None:
@@ -118,7 +113,7 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
 def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_root: str, batch_id: int) -> DataFrame:
     """Rows (distinct on ``key``, with ``_day``) whose key no earlier batch has ingested."""
     key = list(key)
-    if not _exists(spark, seen_root):
+    if not path_exists(spark, seen_root):
         return rows
     days = [r[0] for r in rows.select(DAY).distinct().collect()]
     if not days:
@@ -134,7 +129,7 @@ def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_r
     )
     months = sorted({d.replace(day=1) for d in days})
     candidates = [f"{seen_root.rstrip('/')}/{DAY_MONTH}={m.isoformat()}" for m in months]
-    month_folders = [folder for folder in candidates if _exists(spark, folder)]
+    month_folders = [folder for folder in candidates if path_exists(spark, folder)]
     if not month_folders:
         return rows
     seen = (

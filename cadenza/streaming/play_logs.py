@@ -127,11 +127,11 @@ def stream_progress(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def on_time_totals(spark: SparkSession, out_root: str, final_only: bool = True) -> DataFrame:
+def on_time_totals(spark: SparkSession, out_root: str, final_only: bool = False) -> DataFrame:
     """Per (song, month): on-time plays and the number of late reports set aside.
 
-    Only groups with at least one on-time report appear. With
-    ``final_only`` a month is emitted once the stream has seen arrivals at
+    Every group with at least one on-time report appears. With
+    ``final_only`` a month appears only once the stream has seen arrivals at
     or past its grace deadline; later reports can then only be late.
     """
     totals = _summed(spark, out_root).where(F.col("on_time_rows") > 0)

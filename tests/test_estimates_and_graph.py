@@ -96,8 +96,9 @@ def test_forecast_matches_least_squares(t):
     index = {m: i + 1 for i, m in enumerate(months)}
     series = defaultdict(lambda: np.zeros(k))
     for row in plays.itertuples():
+        months_of_song = series[row.song_id]  # every song ever played has a forecast
         if row.month in index:
-            series[row.song_id][index[row.month] - 1] = row.plays
+            months_of_song[index[row.month] - 1] = row.plays
     assert set(got) == set(series)
     ts = np.arange(1, k + 1)
     for song, y in series.items():
@@ -118,4 +119,4 @@ def test_forecast_is_competitive_with_last_month_on_a_held_out_month(spark, t):
     songs = sorted(set(forecast) | set(actual))
     err_forecast = sum(abs(forecast.get(s, 0) - actual.get(s, 0)) for s in songs)
     err_naive = sum(abs(previous.get(s, 0) - actual.get(s, 0)) for s in songs)
-    assert err_forecast <= err_naive * 1.5
+    assert err_forecast <= err_naive

@@ -238,6 +238,21 @@ def test_close_refuses_ambiguous_keys(spark, work_dir):
         close.run_close(spark, root, f"{work_dir}/ledgers", OPEN, "r1")
 
 
+def test_close_counts_repeated_rows_once(spark, work_dir):
+    once = seed.write_seed(spark, f"{work_dir}/once")
+    repeated = {name: seed.ROWS[name] * 2 for name in ("songs", "sings", "runs", "podcast_episodes")}
+    twice = seed.write_seed(spark, f"{work_dir}/twice", **repeated)
+    rows = [sorted(map(str, close.run_close(spark, root, f"{root}-ledgers", OPEN, "r1").collect())) for root in (once, twice)]
+    assert rows[0] == rows[1]
+
+
+def test_close_refuses_a_run_of_another_month(spark, work_dir):
+    root = seed.write_seed(spark, f"{work_dir}/tables")
+    close.run_close(spark, root, f"{work_dir}/ledgers", OPEN, "r1")
+    with pytest.raises(close.CloseRefused):
+        close.run_close(spark, root, f"{work_dir}/ledgers", "2023-04-01", "r1")
+
+
 def test_podcast_with_episodes_keeps_its_id(spark, work_dir):
     from cadenza.plans import changes as change_jobs
 

@@ -1,8 +1,7 @@
 """Byte-pair encoding of texts by walking a trie of their distinct words.
 
-A text splits at white space into chunks that encode independently, and a
-corpus repeats most of them, so each task encodes only chunks it has not met
-yet. The words of new chunks form a trie. A depth-first walk gives every
+The words of a text encode independently, and a corpus repeats most of them,
+so each task encodes only words it has not met yet. New words form a trie. A depth-first walk gives every
 node its *last token*: the token that ends the encoding of the node's prefix.
 For a merge table there is exactly one token that is a suffix of the prefix
 and that stays apart from the last token of what precedes it, so a node needs
@@ -29,13 +28,14 @@ WORD_END = "</w>"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 ASCII_SPACE = re.compile("[ \t-\r]+")
 #: Printable ASCII and Latin-1 letters need no normalising but lower case; the vocabulary's split rule for them.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+PLAIN = re.compile("[ \t-\r!-~À-ÖØ-öø-ÿ]*")
+PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t-\ra-z0-9ß-öø-ÿ]+")
 #: The vocabulary writes bytes without a printable Latin-1 character as letters from U+0100 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-CACHED_CHUNKS = 120_000
+CACHED_CHUNKS = 50_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 150_000
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class WordEncoder:
@@ -48,9 +48,6 @@ class WordEncoder:
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.tokens = [""] * (max(chain(self.ids.values(), self.special.values())) + 1)
-        for token, i in chain(self.ids.items(), self.special.items()):
-            self.tokens[i] = token
         self.merged: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
@@ -63,6 +60,7 @@ class WordEncoder:
         self.openings = {t[:k] for t in self.ids for k in range(1, len(t.removesuffix(WORD_END)) + 1)}
         self.inner: dict[str, tuple] = {}
         self.final: dict[str, tuple] = {}
+        self.words: dict[str, tuple[int, ...]] = {}
         self.chunks: dict[str, tuple[int, ...]] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -124,6 +122,9 @@ class WordEncoder:
         """
         out: dict[str, tuple[int, ...]] = {}
         inner, final, apart = self.inner, self.final, self.apart
+        for cache in (inner, final):
+            if len(cache) > CACHED_PAIRS:
+                cache.clear()
         last, size, states = [-1], [0], [""]
         before = ""
         for word in sorted(words):
@@ -162,21 +163,24 @@ class WordEncoder:
             before = word
         return out
 
+    def plain_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+        """Ids of every given word of plain texts; ones met before come from the bounded cache."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        letters = {w: w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in words if w not in self.words}
+        found = self.encode_words(letters.values())
+        self.words.update((w, found[spelt]) for w, spelt in letters.items())
+        return self.words
+
     def split_chunk(self, chunk: str) -> list[str]:
         """Words of a chunk without special tokens, in byte letters."""
-        if chunk.isascii() and chunk.isalpha():
-            return [chunk.lower()]
-        if PLAIN.fullmatch(chunk):
-            words = PLAIN_WORDS.findall(chunk.lower())
-            return words if chunk.isascii() else [w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in words]
         normal = self.library.normalizer.normalize_str(chunk)
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
     def encode_chunks(self, chunks: set[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of every given chunk; ones met before come from the bounded cache."""
-        for cache, most in ((self.chunks, CACHED_CHUNKS), (self.inner, CACHED_PAIRS), (self.final, CACHED_PAIRS)):
-            if len(cache) > most:
-                cache.clear()
+        """Ids of every given piece between white space, with any characters; see ``plain_words``."""
+        if len(self.chunks) > CACHED_CHUNKS:
+            self.chunks.clear()
         new = [chunk for chunk in chunks if chunk not in self.chunks]
         pieces: dict[str, list[str]] = {}
         for chunk in new:
@@ -200,16 +204,21 @@ class WordEncoder:
             while end < len(texts) and (end == begin or chars < CHARS_AT_ONCE):
                 chars += len(texts[end])
                 end += 1
-            split = [[c for c in ASCII_SPACE.split(t) if c] if SEPARATORS.search(t) else t.split() for t in texts[begin:end]]
-            known = self.encode_chunks(set(chain.from_iterable(split)))
-            for chunks in split:
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32))
+            part = texts[begin:end]
+            plain = [PLAIN.fullmatch(t) is not None and "<|" not in t for t in part]
+            split = [PLAIN_WORDS.findall(t.lower()) if p else pieces(t) for t, p in zip(part, plain)]
+            words = self.plain_words(set(chain.from_iterable(s for s, p in zip(split, plain) if p)))
+            chunks = self.encode_chunks(set(chain.from_iterable(s for s, p in zip(split, plain) if not p)))
+            for keys, p in zip(split, plain):
+                known = words if p else chunks
+                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, keys)), np.int32))
             begin = end
         return out
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Tokens joined by a space: the vocabulary has no decoding rules of its own."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+
+def pieces(text: str) -> list[str]:
+    """What stands between the white space of a text."""
+    return [c for c in ASCII_SPACE.split(text) if c] if SEPARATORS.search(text) else text.split()
 
 
 @lru_cache(maxsize=2)
@@ -218,6 +227,23 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_texts(path: str) -> list[str]:
+    """The text of every id of a tokenizer file, loaded once per worker."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    texts = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        texts[i] = token
+    return texts
+
+
+def text_of(ids: Iterable[int], tokenizer: str) -> str:
+    """Tokens joined by a space: the vocabulary has no decoding rules of its own."""
+    return " ".join(map(token_texts(tokenizer).__getitem__, ids))
+
+
 def id_lists(ids: list[np.ndarray]) -> pa.Array:
     """Arrow lists of ids, one per row."""
     offsets = np.zeros(len(ids) + 1, np.int32)
@@ -240,7 +266,6 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        encoder = word_encoder(tokenizer)
-        return pa.array([encoder.decode(r.values.to_numpy(zero_copy_only=False).tolist()) if r.is_valid else "" for r in rows], pa.string())
+        return pa.array([text_of(r.values.to_numpy(zero_copy_only=False).tolist(), tokenizer) if r.is_valid else "" for r in rows], pa.string())
 
     return decoded(ids)

@@ -15,22 +15,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cadenza.llm.bpe import SEPARATORS
+from cadenza.llm.bpe import WordEncoder
 
 #: Id after the last token of every document.
 END_ID = 1
 MAX_TOKENS = 2048
 MAX_SEGMENTS = 512
-CACHED_CHUNKS = 200_000
 
 PIECES = pa.schema(
     [
@@ -95,26 +92,22 @@ def pack_examples(tokens: Iterable[int], loss: Iterable[int], max_tokens: int, m
     return out
 
 
+class LibraryEncoder(WordEncoder):
+    """Encodes texts with the library's own merging of each distinct word."""
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        tokenize = self.library.model.tokenize
+        return {word: tuple([token.id for token in tokenize(word)]) for word in set(words)}
+
+
 @lru_cache(maxsize=2)
-def _library(path: str) -> tuple[Tokenizer, dict[str, np.ndarray]]:
-    return Tokenizer.from_file(path), {}
+def _library(path: str) -> LibraryEncoder:
+    return LibraryEncoder(path)
 
 
 def document_ids(texts: list[str], tokenizer: str) -> list[np.ndarray]:
-    """Ids of each text by the tokenizers library, and END_ID.
-
-    White space separates what encodes independently, so the library gets
-    every distinct chunk of the batch once.
-    """
-    library, known = _library(tokenizer)
-    split = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
-    if len(known) > CACHED_CHUNKS:
-        known.clear()
-    new = [chunk for chunk in set(chain.from_iterable(split)) if chunk not in known]
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        known.update(zip(part, (e.ids for e in library.encode_batch(part, add_special_tokens=False))))
-    return [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, chunks)), (END_ID,)), np.uint32) for chunks in split]
+    """Ids of each text by the tokenizers library, and END_ID."""
+    return [np.append(ids, END_ID).astype(np.uint32) for ids in _library(tokenizer).encode_texts(texts)]
 
 
 def _pack_batches(batches: Iterable[pa.RecordBatch], to_ids: Callable[[list[str]], list[np.ndarray]], packer: Packer) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -60,8 +61,8 @@ class WordEncoder:
         self.openings = {t[:k] for t in self.ids for k in range(1, len(t.removesuffix(WORD_END)) + 1)}
         self.inner: dict[str, tuple] = {}
         self.final: dict[str, tuple] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols at one end of a token over time, each with the rank of the merge that absorbs it."""
@@ -113,14 +114,14 @@ class WordEncoder:
             text = text[1:]
         return text, tokens
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of each distinct word (already in the vocabulary's byte letters).
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of each distinct word (already in the vocabulary's byte letters), as 32-bit integers one after the other.
 
         Sorted, the words visit the nodes of their trie depth first. The
         lists hold the states on the path from the root to the current node,
         so what a word shares with the one before it is already there.
         """
-        out: dict[str, tuple[int, ...]] = {}
+        out: dict[str, bytes] = {}
         inner, final, apart = self.inner, self.final, self.apart
         for cache in (inner, final):
             if len(cache) > CACHED_PAIRS:
@@ -159,11 +160,11 @@ class WordEncoder:
                 found.append(last[depth])
                 depth -= size[depth]
             found.reverse()
-            out[word] = tuple(found)
+            out[word] = array("i", found).tobytes()
             before = word
         return out
 
-    def plain_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+    def plain_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of every given word of plain texts; ones met before come from the bounded cache."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
@@ -177,7 +178,7 @@ class WordEncoder:
         normal = self.library.normalizer.normalize_str(chunk)
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def encode_chunks(self, chunks: set[str]) -> dict[str, tuple[int, ...]]:
+    def encode_chunks(self, chunks: set[str]) -> dict[str, bytes]:
         """Ids of every given piece between white space, with any characters; see ``plain_words``."""
         if len(self.chunks) > CACHED_CHUNKS:
             self.chunks.clear()
@@ -190,9 +191,9 @@ class WordEncoder:
             else:
                 pieces[chunk] = self.split_chunk(chunk)
         words = self.encode_words({w for found in pieces.values() for w in found if w not in self.special})
-        words |= {token: (i,) for token, i in self.special.items()}
+        words |= {token: array("i", [i]).tobytes() for token, i in self.special.items()}
         for chunk, found in pieces.items():
-            self.chunks[chunk] = words[found[0]] if len(found) == 1 else tuple(chain.from_iterable(map(words.__getitem__, found)))
+            self.chunks[chunk] = b"".join(map(words.__getitem__, found))
         return self.chunks
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
@@ -211,7 +212,7 @@ class WordEncoder:
             chunks = self.encode_chunks(set(chain.from_iterable(s for s, p in zip(split, plain) if not p)))
             for keys, p in zip(split, plain):
                 known = words if p else chunks
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, keys)), np.int32))
+                out.append(np.frombuffer(b"".join(map(known.__getitem__, keys)), np.int32))
             begin = end
         return out
 

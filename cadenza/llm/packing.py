@@ -13,6 +13,7 @@ one sequence of leftovers.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -95,9 +96,9 @@ def pack_examples(tokens: Iterable[int], loss: Iterable[int], max_tokens: int, m
 class LibraryEncoder(WordEncoder):
     """Encodes texts with the library's own merging of each distinct word."""
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         tokenize = self.library.model.tokenize
-        return {word: tuple([token.id for token in tokenize(word)]) for word in set(words)}
+        return {word: array("I", [token.id for token in tokenize(word)]).tobytes() for word in set(words)}
 
 
 @lru_cache(maxsize=2)

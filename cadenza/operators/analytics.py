@@ -191,6 +191,29 @@ def label_statement_history(
     )
 
 
+def reconcile_payments(entries: DataFrame, labels: DataFrame, owed_labels: DataFrame, owed_artists: DataFrame) -> DataFrame:
+    """What labels and artists were paid per month against what they were owed.
+
+    ``owed_labels`` and ``owed_artists`` carry party_id, month and owed. Both
+    sides are stacked and summed, so a party missing on one side has 0.00
+    there. Columns: ledger, party_id, month, paid, owed, difference.
+    """
+    history = ledger_history(entries).where(F.col("party_id").isNotNull())
+    to_labels = history.where(F.col("ledger") == "pays").join(
+        labels.select(F.col("earner_id").alias("party_id")), "party_id", "left_semi"
+    )
+    paid = to_labels.unionByName(history.where(F.col("ledger") == "pays_artists")).select(
+        "ledger", "party_id", "month", F.col("amount").alias("paid")
+    )
+    owed = owed_labels.withColumn("ledger", F.lit("pays")).unionByName(owed_artists.withColumn("ledger", F.lit("pays_artists")))
+    sides = paid.unionByName(owed.where(F.col("owed") != 0), allowMissingColumns=True)
+    return (
+        sides.groupBy("ledger", "party_id", "month")
+        .agg(*(F.coalesce(money_sum(c), money(F.lit(0))).alias(c) for c in ("paid", "owed")))
+        .withColumn("difference", money(F.col("paid") - F.col("owed")))
+    )
+
+
 def label_royalties_from_plays(labels: DataFrame, artists: DataFrame, sings: DataFrame, songs: DataFrame, plays: DataFrame, month) -> DataFrame:
     """Label royalties with each song's plays taken from ``plays`` (``song_id, plays``), 0 when missing."""
     return label_totals(labels, royalty_lines(artists, sings, songs, month, plays), month)

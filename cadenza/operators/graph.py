@@ -53,7 +53,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    # Written out, so that the join shuffles both sides and a hub's links can be split.
+    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u")).checkpoint()
     return (
         both.where(F.col("v") > F.col("u"))
         .join(low, "u")
@@ -66,7 +67,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Edges point from larger to smaller (src > dst); each node links itself
     # and its smaller neighbours to the smallest of them.
-    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    low = edges.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     linked = edges.join(low, "src").select(F.col("dst").alias("src"), "m").unionByName(
         low.select("src", "m")
     )

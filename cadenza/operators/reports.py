@@ -22,17 +22,15 @@ GRAINS = ("total", "annual", "monthly")
 
 
 def ledger_history(entries: DataFrame) -> DataFrame:
-    """Distinct entries: the same entry_id delivered twice counts once."""
-    return entries.select("entry_id", "ledger", "party_id", "month", "amount", "run_id", "posted_at").dropDuplicates(
-        ["entry_id"]
-    )
+    """Distinct entries: the same entry_id delivered twice counts once (copies of an entry are equal)."""
+    return entries.select("entry_id", "ledger", "party_id", "month", "amount", "run_id", "posted_at").distinct()
 
 
 def _entries(entries: DataFrame, ledger: str) -> DataFrame:
     return (
         entries.where(F.col("ledger") == ledger)
         .select("entry_id", "party_id", "month", "amount")
-        .dropDuplicates(["entry_id"])
+        .distinct()
     )
 
 
@@ -120,22 +118,28 @@ def party_entries(entries: DataFrame, labels: DataFrame, hosts: DataFrame) -> Da
     host table), artist (pays_artists, any non-null party). ``pays``
     entries of other parties are left out.
     """
-    history = ledger_history(entries).select("ledger", "party_id", "month", "amount")
-    service = history.where(F.col("ledger") == "service_revenue").select(
-        F.lit("service").alias("party_type"), F.lit(None).cast("string").alias("party_id"), "month", "amount"
-    )
-    artist = history.where((F.col("ledger") == "pays_artists") & F.col("party_id").isNotNull()).select(
-        F.lit("artist").alias("party_type"), "party_id", "month", "amount"
-    )
     earners = (
-        labels.select(F.col("earner_id").alias("party_id"), F.lit("label").alias("party_type"))
-        .unionByName(hosts.select(F.col("earner_id").alias("party_id"), F.lit("host").alias("party_type")))
+        labels.select(F.col("earner_id").alias("party_id"), F.lit("label").alias("earner_type"))
+        .unionByName(hosts.select(F.col("earner_id").alias("party_id"), F.lit("host").alias("earner_type")))
         .distinct()
+        .withColumn("ledger", F.lit("pays"))
     )
-    earner = history.where(F.col("ledger") == "pays").join(earners, "party_id").select(
-        "party_type", "party_id", "month", "amount"
+    party_type = (
+        F.when(F.col("ledger") == "service_revenue", "service")
+        .when((F.col("ledger") == "pays_artists") & F.col("party_id").isNotNull(), "artist")
+        .otherwise(F.col("earner_type"))
+    )
+    return (
+        ledger_history(entries)
+        .join(earners, ["ledger", "party_id"], "left")
+        .select(
+            party_type.alias("party_type"),
+            F.when(F.col("ledger") != "service_revenue", F.col("party_id")).alias("party_id"),
+            "month",
+            "amount",
+        )
+        .where(F.col("party_type").isNotNull())
     )
-    return service.unionByName(artist).unionByName(earner)
 
 
 def financial_report(entries: DataFrame, labels: DataFrame, hosts: DataFrame) -> DataFrame:

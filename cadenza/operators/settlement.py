@@ -249,6 +249,12 @@ def host_payouts(episodes: DataFrame, runs: DataFrame, hosts: DataFrame, month:
     )
 
 
+def not_yet_paid(episodes: DataFrame, paid: DataFrame, month: MonthArg) -> DataFrame:
+    """Episodes that no close of a month before ``month`` has paid for (``paid``: episode_id, month)."""
+    earlier = paid.where(F.col("month") < month_lit(month)).select("episode_id").distinct()
+    return episodes.join(earlier, "episode_id", "left_anti")
+
+
 def released_in(episodes: DataFrame, month: MonthArg) -> DataFrame:
     """Episodes whose release date falls in ``month``; a null date never does."""
     start = month_lit(month)

@@ -24,10 +24,10 @@ from cadenza.functions.money import money_sum
 from cadenza.functions.months import as_month
 from cadenza.operators import integrity
 from cadenza.operators.reports import ledger_history
-from cadenza.operators.settlement import month_postings
-from cadenza.schemas import FOREIGN_KEYS, MONEY
+from cadenza.operators.settlement import host_payouts, hosted_podcasts, month_postings, not_yet_paid
+from cadenza.schemas import FOREIGN_KEYS, MONEY, RECORD_SCHEMAS
 from cadenza.session import new_work_dir
-from cadenza.sources.tables import Tables, path_exists
+from cadenza.sources.tables import Tables, path_exists, table_path
 
 OPEN_MONTH = "2025-01-01"
 FIRST_RUN = "close-2025-01-r1"
@@ -216,6 +216,42 @@ def apply_close_to_ledgers(
     return read_ledgers(spark, ledger_root)
 
 
+def host_payouts_unpaid_episodes_only(
+    spark: SparkSession, root: str, month: str = OPEN_MONTH, run_id: str = FIRST_RUN, ledger_root: str | None = None
+) -> DataFrame:
+    """Host payouts that pay each episode once ever; the episodes paid now are recorded under ``ledger_root``.
+
+    An episode is due unless the stored record, or an earlier month recorded
+    under ``ledger_root``, has it. A rerun replaces the record of its month.
+    """
+    path = table_path(ledger_root or new_work_dir(spark, "ledgers"), "paid_episodes")
+    t = Tables(spark, root)
+    paid = t["paid_episodes"].select("episode_id", "month")
+    if path_exists(spark, path):
+        paid = paid.unionByName(spark.read.schema(RECORD_SCHEMAS["paid_episodes"]).parquet(path).select("episode_id", "month"))
+    due = not_yet_paid(t["podcast_episodes"], paid, month)
+    hosted = hosted_podcasts(t["runs"], t["podcast_hosts"]).select("podcast_id")
+    record = due.join(hosted, "podcast_id", "left_semi").select("episode_id", F.lit(run_id).alias("run_id")).distinct()
+    record.write.mode("overwrite").parquet(f"{path}/month={as_month(month)}")
+    return host_payouts(due, t["runs"], t["podcast_hosts"], month)
+
+
+def reverse_close_run(spark: SparkSession, root: str, run_id: str = "close-2024-12-r2", ledger_root: str | None = None) -> DataFrame:
+    """Post the opposite of everything a run put into the ledger history, and return these postings.
+
+    They are a run of their own among the postings, named after the reversed
+    one and written in one job for all ledgers. Reversing again replaces them
+    by the same rows, and a run is applied to the ledgers once at most.
+    """
+    ledger_root = ledger_root or new_work_dir(spark, "ledgers")
+    reversal = f"reverse-{run_id}"
+    entries = ledger_history(Tables(spark, root)["ledger_entries"].where(F.col("run_id") == run_id))
+    opposite = entries.groupBy("ledger", "party_id", "month").agg(money_sum(-F.col("amount")).alias("amount"))
+    write_postings(opposite.withColumn("run_id", F.lit(reversal)), ledger_root)
+    posted = read_postings(spark, ledger_root).where(F.col("run_id") == reversal)
+    return posted.select("ledger", "party_id", "month", "amount", F.lit(run_id).alias("reversed_run_id"))
+
+
 def _postings_sql(run_id: str, include_fees: bool) -> str:
     from cadenza.plans.settlement import (
         ARTIST_PAYOUTS_SQL,
@@ -251,3 +287,19 @@ all_rows AS (
     SELECT ledger, party_id, month, amount FROM postings WHERE run_id NOT IN (SELECT run_id FROM hist))
 SELECT ledger, party_id, month, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount FROM all_rows GROUP BY ledger, party_id, month
 """
+
+HOST_PAYOUTS_UNPAID_EPISODES_ONLY_SQL = """
+SELECT r.host_id AS earner_id, DATE '2025-01-01' AS month,
+       CAST(SUM(h.flat_fee + h.ad_bonus * COALESCE(e.ad_count, 0)) AS DECIMAL(18,2)) AS amount
+FROM podcast_episodes e
+JOIN runs r ON r.podcast_id = e.podcast_id
+JOIN podcast_hosts h ON h.earner_id = r.host_id
+WHERE NOT EXISTS (SELECT 1 FROM paid_episodes p WHERE p.episode_id = e.episode_id AND p.month < DATE '2025-01-01')
+GROUP BY r.host_id
+"""
+
+REVERSE_CLOSE_RUN_SQL = """
+SELECT ledger, party_id, month, CAST(-SUM(amount) AS DECIMAL(18,2)) AS amount, 'close-2024-12-r2' AS reversed_run_id
+FROM (SELECT DISTINCT entry_id, ledger, party_id, month, amount FROM ledger_entries WHERE run_id = 'close-2024-12-r2')
+GROUP BY ledger, party_id, month
+"""

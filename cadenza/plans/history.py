@@ -8,6 +8,7 @@ forecast have no SQL; their tests check error bounds or a brute-force fit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import analytics, graph
 from cadenza.sources.tables import Tables
@@ -69,6 +70,38 @@ FROM lines GROUP BY 1, 2
 """
 
 
+def reconcile_payments_with_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Per label or artist and month: what was paid, what the logged plays owe, and the difference."""
+    t = Tables(spark, root).without_repeats(("record_labels", "artists", "sings", "songs", "collaborates"))
+    labels = analytics.label_statement_history(t["record_labels"], t["artists"], t["sings"], t["songs"], t["song_logs"])
+    artists = analytics.artist_statement_history(t["artists"], t["sings"], t["songs"], t["collaborates"], t["song_logs"])
+    return analytics.reconcile_payments(
+        t["ledger_entries"],
+        t["record_labels"],
+        labels.select(F.col("earner_id").alias("party_id"), "month", F.col("gross").alias("owed")),
+        artists.select(F.col("artist_id").alias("party_id"), "month", F.col("amount").alias("owed")),
+    )
+
+
+RECONCILE_PAYMENTS_WITH_PLAYS_SQL = f"""
+WITH record_labels AS (SELECT DISTINCT * FROM record_labels), songs AS (SELECT DISTINCT * FROM songs),
+label_owed AS ({LABEL_STATEMENT_HISTORY_SQL}),
+artist_owed AS ({ARTIST_STATEMENT_HISTORY_SQL}),
+owed AS (
+    SELECT 'pays' AS ledger, earner_id AS party_id, month, gross AS owed FROM label_owed WHERE gross <> 0
+    UNION ALL SELECT 'pays_artists', artist_id, month, amount FROM artist_owed WHERE amount <> 0),
+paid AS (
+    SELECT ledger, party_id, month, SUM(amount) AS paid
+    FROM (SELECT DISTINCT entry_id, ledger, party_id, month, amount FROM ledger_entries)
+    WHERE ledger = 'pays' AND party_id IN (SELECT earner_id FROM record_labels)
+       OR ledger = 'pays_artists' AND party_id IS NOT NULL
+    GROUP BY ledger, party_id, month)
+SELECT ledger, party_id, month, CAST(COALESCE(paid, 0) AS DECIMAL(18,2)) AS paid, CAST(COALESCE(owed, 0) AS DECIMAL(18,2)) AS owed,
+       CAST(COALESCE(paid, 0) - COALESCE(owed, 0) AS DECIMAL(18,2)) AS difference
+FROM paid FULL JOIN owed USING (ledger, party_id, month)
+"""
+
+
 def monthly_song_chart(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """The most played catalogue songs of each month."""
     t = Tables(spark, root)

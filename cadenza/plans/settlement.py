@@ -263,6 +263,21 @@ GROUP BY k.service
 """
 
 
+def credit_service_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's stored balance with its dues from active subscribers added."""
+    t = Tables(spark, root).without_repeats(("services",))
+    return services.credit_service_balances(t["services"], t["users"])
+
+
+CREDIT_SERVICE_BALANCES_SQL = """
+WITH active AS (SELECT DISTINCT user_id, service, monthly_fee FROM users WHERE is_active),
+dues AS (SELECT service, SUM(monthly_fee) AS owed FROM active GROUP BY service)
+SELECT s.service, s.balance, CAST(COALESCE(d.owed, 0) AS DECIMAL(18,2)) AS owed,
+       CAST(s.balance + COALESCE(d.owed, 0) AS DECIMAL(18,2)) AS new_balance
+FROM (SELECT DISTINCT service, balance FROM services) s LEFT JOIN dues d ON d.service = s.service
+"""
+
+
 def label_royalties_by_service(spark: SparkSession, root: str, month: str = OPEN_MONTH) -> DataFrame:
     """Label royalties keyed also by each label's service."""
     t = Tables(spark, root)

@@ -67,6 +67,16 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Records and feeds beside the catalogue: read by single jobs, not loaded, checked or changed in bulk.
+RECORD_SCHEMAS: dict[str, T.StructType] = {
+    "services": _schema(("service", S), ("balance", MONEY)),
+    "paid_episodes": _schema(("episode_id", S), ("month", T.DateType()), ("run_id", S)),
+    "play_deliveries": _schema(
+        ("song_id", S), ("play_count", T.LongType()), ("month", T.DateType()),
+        ("logged_at", T.TimestampType()), ("delivered_at", T.TimestampType()),
+    ),
+}
+
 # Primary keys, in the order their parts are reported.
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "users": ("user_id",),

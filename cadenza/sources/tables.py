@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.functions.conform import conform
-from cadenza.schemas import MONTH_PARTITIONED, NULLABLE, SCHEMAS
+from cadenza.schemas import MONTH_PARTITIONED, NULLABLE, RECORD_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -31,9 +31,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(
-        *SCHEMAS[name].fieldNames()
-    )
+    schema = SCHEMAS.get(name) or RECORD_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,7 +71,7 @@ class Tables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None or name not in SCHEMAS:
+            if self.root is None or name not in SCHEMAS and name not in RECORD_SCHEMAS:
                 raise KeyError(name)
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]

@@ -47,6 +47,8 @@ from cadenza.sources.tables import path_exists
 
 DAY = "_day"
 DAY_MONTH = "_day_month"
+#: Input that a micro-batch reads at most, unless a number of files is given.
+BATCH_BYTES = 64 << 30
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -110,6 +112,19 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def file_stream(spark: SparkSession, source_path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A table's Parquet files as a stream, in batches of at most BATCH_BYTES or ``files_per_batch`` files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    folder, pattern = stream_location(spark, source_path)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.parquet(folder)
+
+
 def unseen_rows(spark: SparkSession, rows: DataFrame, key: Sequence[str], seen_root: str, batch_id: int) -> DataFrame:
     """Rows (distinct on ``key``, with ``_day``) whose key no earlier batch has ingested."""
     key = list(key)
@@ -186,13 +201,7 @@ def run_incremental_stream(
     """
     root = out_root.rstrip("/")
     seen_root, checkpoint = f"{root}/seen", f"{root}/_checkpoint"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, pattern = stream_location(spark, source_path)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    rows = reader.parquet(folder)
+    rows = file_stream(spark, source_path, schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(list(key)).withColumn(DAY, arrival_day(day_of)).persist()

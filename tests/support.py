@@ -9,9 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
-from cadenza.schemas import TABLES
+from cadenza.schemas import RECORD_SCHEMAS, TABLES
 
-TABLE_NAMES = TABLES
+TABLE_NAMES = (*TABLES, *RECORD_SCHEMAS)
 
 
 def data_dir(name: str) -> str:

@@ -117,3 +117,27 @@ def test_seen_keys_are_probed_without_a_shuffle(spark, work_dir):
     above_scan = text[: text.index(seen_scan)].splitlines()[-3:]
     assert not any("Exchange hashpartitioning" in line for line in above_scan), above_scan
     batch.unpersist()
+
+
+def test_links_of_a_hub_are_split(spark):
+    """One artist linked with all others does not send all links to one task."""
+    from cadenza.operators.graph import _large_star, ensure_checkpoint_dir
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    ensure_checkpoint_dir(spark)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = _large_star(spark.range(1, 200_000, numPartitions=8).selectExpr("id AS src", "0L AS dst"))
+        assert len(star.collect()) == 199_999
+        assert "skew=true" in plan_text(star, "simple")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

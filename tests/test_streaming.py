@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cadenza.operators.reports import ledger_history, song_plays_monthly
+from cadenza.plans import streams
 from cadenza.sources.tables import read_table
-from cadenza.streaming import ledger, play_logs
+from cadenza.streaming import deliveries, deltas, ledger, play_logs
 
-from .support import data_dir, normalise
+from .support import assert_same_rows, data_dir, duck, normalise
 
 
 def split_into_files(table: pa.Table, folder: str, parts: int, seed: int) -> list[str]:
@@ -50,6 +51,7 @@ def test_play_totals_survive_batches_redelivery_and_restart(spark, work_dir):
     assert normalise(got.collect()) == normalise(want.collect())
 
     on_time = play_logs.on_time_totals(spark, out)
+    assert_same_rows(on_time, duck(data_dir("odd")), streams.STREAM_SONG_PLAY_TOTALS_SQL)
     late = play_logs.late_reports(spark, out)
     assert on_time.count() > 0 and late.count() > 0
     total_late = on_time.agg({"late_rows": "sum"}).first()[0]
@@ -101,3 +103,29 @@ def test_replayed_batch_replaces_its_own_seen_rows(spark, work_dir):
     everything = spark.read.option("basePath", seen_root).parquet(seen_root)
     counts = everything.groupBy("song_id").agg(F.count("*").alias("n")).collect()
     assert sorted((r.song_id, r.n) for r in counts) == [("s1", 1), ("s2", 1), ("s3", 1), ("s4", 1)]
+
+
+def test_deliveries_in_order_survive_batches_and_a_restart(spark, work_dir):
+    source = pq.read_table(os.path.join(data_dir("odd"), "play_deliveries.parquet")).sort_by("delivered_at")
+    incoming, out = f"{work_dir}/incoming", f"{work_dir}/out"
+    os.makedirs(incoming)
+    part = source.num_rows // 4 + 1
+    for i in range(4):
+        path = f"{incoming}/part-{i}.parquet"
+        pq.write_table(source.slice(i * part, part), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i % 2:  # two files a run, one file a batch
+            deliveries.stream_deliveries(spark, incoming, out, files_per_batch=1)
+    got = deliveries.delivered_totals(spark, out)
+    assert_same_rows(got, duck(data_dir("odd")), streams.STREAM_SONG_PLAY_TOTALS_WATERMARKED_SQL)
+
+
+def test_batches_are_bounded_by_default(spark, work_dir, monkeypatch):
+    source = pq.read_table(os.path.join(data_dir("odd"), "song_logs.parquet"))
+    split_into_files(source, f"{work_dir}/incoming", 3, seed=1)
+    monkeypatch.setattr(deltas, "BATCH_BYTES", 1)
+    play_logs.ingest_play_reports(spark, f"{work_dir}/incoming", f"{work_dir}/out")
+    assert len([f for f in os.listdir(f"{work_dir}/out/play_totals_deltas") if f.startswith("batch_id")]) == 3
+    got = play_logs.ingested_totals(spark, f"{work_dir}/out").select("song_id", "month", "plays")
+    want = song_plays_monthly(read_table(spark, data_dir("odd"), "song_logs"))
+    assert normalise(got.collect()) == normalise(want.collect())

@@ -1,7 +1,8 @@
 """Quality rules for documents: fixed limits, and robust multivariate outliers.
 
 Documents that pass the fixed limits are compared with others of their
-language and source. The minimum covariance determinant gives the centre and
+language and source; where these are few, with all of their language, or else
+with the whole corpus. The minimum covariance determinant gives the centre and
 shape of each group's statistics from its most central part, so that junk
 does not widen what counts as usual; documents far from the centre by
 Mahalanobis distance are rejected. Everything is DataFrame aggregates and
@@ -29,7 +30,7 @@ CENTRAL_SHARE, STEPS = 0.75, 3
 CHI2_MEDIAN = 2.366
 #: Statistics of sound texts have longer tails than normal ones (very short and very long texts), so the limit is wide.
 MOST_DISTANCE = 150.0
-#: Groups of fewer documents have no reliable shape and reject nothing.
+#: Groups of fewer documents have no reliable shape; theirs is that of a wider group.
 LEAST_GROUP = 50
 #: Added to variances, in squared log units, so that a statistic that hardly varies rejects only clear departures.
 LEAST_VARIANCE = 0.01
@@ -77,7 +78,6 @@ def _estimates(central: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Centre and shape of each group: means m0.., and the factors l10.., d0.. of the covariance (L D L')."""
     n = len(MEASURES)
     found = central.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("size"),
         *(F.avg(x).alias(f"m{i}") for i, x in enumerate(MEASURES)),
         *(F.covar_pop(MEASURES[i], MEASURES[j]).alias(f"c{i}{j}") for i in range(n) for j in range(i + 1)),
     )
@@ -100,11 +100,11 @@ def _with_distance(rows: DataFrame, estimates: DataFrame, groups: Sequence[str])
             off = off - F.col(f"l{i}{k}") * F.col(f"_y{k}")
         near = near.withColumn(f"_y{i}", off)
         terms.append(F.col(f"_y{i}") ** 2 / F.col(f"d{i}"))
-    return near.withColumn("distance", reduce(add, terms)).select(*rows.columns, "distance", "size")
+    return near.withColumn("distance", reduce(add, terms)).select(*rows.columns, "distance")
 
 
 def robust_distances(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Squared robust distance of each row from its group, scaled to chi-squared; null in groups that are too small.
+    """Squared robust distance of each row from its group, scaled to chi-squared.
 
     The first centre is the median of each measure. Each step then estimates
     from the rows nearest to the last centre, which lowers the determinant.
@@ -118,17 +118,40 @@ def robust_distances(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         central = measured.join(small_enough(limits, 100), list(groups)).where("distance <= limit")
         measured = _with_distance(rows, saved(_estimates(central, groups)), groups)
     scale = saved(measured.groupBy(*groups).agg(F.percentile_approx("distance", 0.5).alias("median")))
-    scaled = F.when(F.col("size") >= LEAST_GROUP, F.col("distance") * CHI2_MEDIAN / F.greatest("median", F.lit(CHI2_MEDIAN / 4)))
+    scaled = F.col("distance") * CHI2_MEDIAN / F.greatest("median", F.lit(CHI2_MEDIAN / 4))
     return measured.join(small_enough(scale, 100), list(groups), "left").withColumn("distance", scaled).select(*rows.columns, "distance")
 
 
+def pooled_distances(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Robust distance of each row from the narrowest of its groups that has LEAST_GROUP rows.
+
+    Wider groups leave out the last of ``groups``, then the one before, up to
+    all rows together. The distance is null only if all rows are too few.
+    """
+
+    def wider(group: str) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(0), F.size(group)), lambda n: F.slice(group, 1, n))).alias("_pool")
+
+    rows = rows.withColumn("_group", F.array(*groups))
+    sizes = saved(rows.groupBy("_group").agg(F.count(F.lit(1)).alias("n"))).select("_group", "n", wider("_group"))
+    large = sizes.groupBy("_pool").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_GROUP).select("_pool")
+    own = saved(sizes.join(large, "_pool").groupBy("_group").agg(F.max_by("_pool", F.size("_pool")).alias("_own")))
+    if own.isEmpty():
+        return rows.drop("_group").withColumn("distance", F.lit(None).cast("double"))
+    used = saved(own.select(F.col("_own").alias("_pool")).distinct())
+    members = rows.join(small_enough(own, 200), "_group").select("*", wider("_group")).join(small_enough(used, 100), "_pool", "left_semi")
+    return robust_distances(saved(members), ["_pool"]).where("_pool = _own").drop("_group", "_own", "_pool")
+
+
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: Sequence[str] = ("lang", "source")) -> DataFrame:
     """Judge every document: its id, statistics, base_failed, distance and kept.
 
     A document fails with fewer than MIN_WORDS words, or with more than
     MAX_REPEATED_PERCENT percent of its words in repeated windows of WINDOW
-    words. The others are kept unless they lie far from their group; null
-    groups form one of their own. Repeated rows are judged alike. Other
+    words. The others are kept unless they lie far from their group, or from
+    a wider one if it is small; null groups form one of their own. With fewer
+    than LEAST_GROUP others in all there is nothing to compare with, and they
+    are kept. Repeated rows are judged alike. Other
     columns are not read.
     """
     keys = [f"_group{i}" for i in range(len(groups))]
@@ -145,7 +168,7 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .withColumn("log_word_length", F.log(F.col("word_chars") / F.col("n_words")))
         .withColumn("log_symbols", F.log1p(100 * F.col("n_symbols") / F.col("n_words")))
     )
-    judged = robust_distances(passed, keys).drop(*MEASURES)
+    judged = pooled_distances(passed, keys).drop(*MEASURES)
     rest = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MOST_DISTANCE)
     return judged.unionByName(rest).withColumn("kept", kept).withColumnRenamed("_id", id_column).drop(*keys)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from cadenza.llm.shingles import mixed, run_hashes, word_hashes
 from cadenza.llm.sources import saved, small_enough
 from cadenza.operators.graph import connected_components
+from cadenza.session import new_work_dir
 
 WORDS = 5
 PERCENT = 75
@@ -93,7 +94,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Two documents are linked if their sets of five-word n-grams have a
     Jaccard similarity of at least 0.75; component_id is the smallest id
-    reachable by links. A text of fewer words is one n-gram. A text without
+    reachable by links, null only if none of them has an id. A text of fewer words is one n-gram. A text without
     words, or null, is linked with nothing. Repeated rows are linked like any
     equal texts. A row with a null id takes part and is returned with it.
     Other columns are not read.
@@ -144,16 +145,24 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = rows.join(nodes, "digest", "left").join(groups.withColumnRenamed("id", "node"), "node", "left")
     members = members.select("id", "n", F.coalesce("component", "node").alias("component"))
-    firsts = members.where("component is not null").groupBy("component").agg(F.min("id").alias("first"))
     given = F.when(F.col("id") != NO_ID, F.col("id"))
-    first = F.coalesce("first", "id")
+    firsts = members.where("component is not null").groupBy("component").agg(F.min(given).alias("first"))
     return members.join(firsts, "component", "left").select(
-        given.alias(id_column), F.col("n").alias("n_shingles"), F.when(first != NO_ID, first).alias("component_id")
+        given.alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("first", given).alias("component_id")
     )
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents without those that are near duplicates of one with a smaller doc_id in their group; columns stay."""
-    groups = saved(similar_groups(docs))
-    gone = saved(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(small_enough(gone, 16), "doc_id", "left_anti")
+    """One row of each group of near duplicates, the one with the smallest doc_id; columns stay.
+
+    Rows are told apart by a number of their own, as ids may be null or
+    repeat. A row with a null id stays only if its group has no other.
+    """
+    path = f"{new_work_dir(docs.sparkSession, 'numbered')}/documents.parquet"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    groups = saved(similar_groups(numbered, "_row").join(numbered.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    firsts = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first._row").alias("_row"))
+    gone = saved(groups.select("_row").join(firsts, "_row", "left_anti"))
+    return numbered.join(small_enough(gone, 16), "_row", "left_anti").select(*docs.columns)

@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
 A line is the set of its five-word runs, and two lines match at a Jaccard
-similarity of 0.75. The join is exact. The runs of every line are ordered by
+similarity of 0.75. A shorter line is one run of all its words, so only exact
+repeats match it. The join is exact. The runs of every line are ordered by
 rarity: their frequencies are counted in a table of fixed size, which
 suffices to put common runs last. Matching lines share one of the first runs
 (the prefix); their lengths and the places of the shared run must leave room
@@ -33,16 +34,16 @@ GROUPED = "run long, doc long, number int, n int, at int, doc2 long, number2 int
 
 
 def line_runs(text: str) -> Iterator[tuple[int, np.ndarray]]:
-    """Number and distinct runs of each line of at least WORDS words."""
+    """Number and distinct runs of each line that has words."""
     data = np.frombuffer(text.encode(), np.uint8)
     words, starts = placed_word_hashes(data)
-    if len(words) < WORDS:
-        return
     runs = run_hashes(words, WORDS) & np.uint64((1 << HASH_BITS) - 1)
     borders = [0, *np.searchsorted(starts, np.flatnonzero(data == 10)).tolist(), len(words)]
     for number, (first, end) in enumerate(zip(borders, borders[1:])):
         if end - first >= WORDS:
             yield number, np.unique(runs[first : end - WORDS + 1])
+        elif end > first:
+            yield number, run_hashes(words[first:end], WORDS)
 
 
 def line_mark(line: str, number: int) -> int:
@@ -83,7 +84,9 @@ def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
                 marks.append(line_mark(lines[number], number))
                 hashes.append(xxhash.xxh3_64_intdigest(runs.tobytes()) - (1 << 63))
                 sizes.append(len(runs))
-                if ranks is not None:
+                if len(runs) == 1:  # matches equal sets only, which their hash finds
+                    runs = runs[:0]
+                elif ranks is not None:
                     ordered = np.sort(runs + (ranks[(runs % np.uint64(BUCKETS)).astype(np.int64)] << np.uint64(HASH_BITS)))
                     runs = ordered[: len(runs) - -(-len(runs) * PERCENT // 100) + 1]
                 sets.append(runs)
@@ -147,8 +150,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("doc"), "text")
     line = F.struct("doc", "number")
     known = saved(texts.select("doc", F.inline(line_sets(F.col("text"), run_ranks(texts)))))
-    firsts = known.groupBy("hash").agg(F.min(line).alias("first"))
-    copies = saved(known.select("doc", "number", "mark", "hash").join(firsts, "hash").where(line != F.col("first")).select("doc", "number", "mark"))
+    firsts = saved(known.groupBy("hash").agg(F.min(line).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    copies = saved(known.select("doc", "number", "mark", "hash").join(small_enough(firsts, 60), "hash").where(line != F.col("first")).select("doc", "number", "mark"))
 
     distinct = known.join(small_enough(copies.select("doc", "mark"), 40), ["doc", "mark"], "left_anti")
     uses = distinct.select(F.explode(F.transform("runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("use"), "doc", "number", "n")
@@ -190,8 +193,8 @@ def without_repeated_lines(docs: DataFrame, removed_column: str | None = None) -
     """Documents (doc_id, text) without the lines that repeat an earlier one; every row and column stays.
 
     Lines are in order of doc_id and then of their number, so the first of
-    matching lines stays. Lines of fewer than five words are left alone:
-    short ones are alike by chance. A document with a null id is left as it
+    matching lines stays. Lines of fewer than five words are removed if they
+    repeat all words of an earlier one; lines without words stay. A document with a null id is left as it
     is; rows that repeat an id and text count as one document and stay
     alike. ``n_chars``, if there, is counted anew. ``removed_column`` adds the
     number of lines removed.

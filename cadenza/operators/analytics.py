@@ -355,11 +355,12 @@ def label_name_clashes(labels: DataFrame) -> DataFrame:
     )
 
 
-def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int = 6, last_month=None) -> DataFrame:
+def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int | None = None, last_month=None) -> DataFrame:
     """Forecast next month's plays per catalogue song with a least-squares trend.
 
-    The trend is that of the last ``history_months`` months (``t = 1..k``, a
-    month without reports counting as 0 plays): fit ``plays = a + b t`` and
+    The trend is that of all months since the first report, or of the last
+    ``history_months`` (``t = 1..k``, a month without reports counting as 0
+    plays): fit ``plays = a + b t`` and
     extrapolate to ``t = k + 1``, floored at 0. Every catalogue song that was
     ever played has a row, with all its plays as ``history_plays``; one not
     played in those months is forecast at 0. Months without reports are
@@ -371,17 +372,20 @@ def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int =
     """
     from cadenza.functions.months import as_month
 
-    k = history_months
     plays = catalogue_song_plays(logs, songs)
-    if last_month is None:
-        last_month = logs.agg(F.max("month")).first()[0]
-        if last_month is None:
+    if last_month is None or history_months is None:
+        first_month, latest = logs.agg(F.min("month"), F.max("month")).first()
+        last_month = last_month or latest
+        if latest is None:
             return plays.sparkSession.createDataFrame(
                 [], "song_id string, month date, forecast_plays bigint, accrued_royalty decimal(18,2), history_plays bigint"
             )
-    last = F.lit(as_month(last_month))
+    last = as_month(last_month)
+    k = history_months
+    if k is None:
+        k = max(1, 12 * (last.year - first_month.year) + last.month - first_month.month + 1)
     windowed = (
-        plays.withColumn("last_month", last)
+        plays.withColumn("last_month", F.lit(last))
         .withColumn("t", F.lit(k) - F.months_between("last_month", "month").cast("int"))
         .where(F.col("t") <= k)
         .withColumn("recent", F.when(F.col("t") >= 1, F.col("plays")).otherwise(0))

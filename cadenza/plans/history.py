@@ -167,7 +167,7 @@ def approx_monthly_play_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_monthly_play_quantiles(Tables(spark, root)["song_logs"])
 
 
-def forecast_song_plays(spark: SparkSession, root: str, history_months: int = 6) -> DataFrame:
-    """Next month's plays per song from its recent monthly trend, with the royalty to accrue."""
+def forecast_song_plays(spark: SparkSession, root: str, history_months: int | None = None) -> DataFrame:
+    """Next month's plays per song from its monthly trend, over all months or the last ``history_months``, with the royalty to accrue."""
     t = Tables(spark, root)
     return analytics.forecast_song_plays(t["song_logs"], t["songs"], history_months)

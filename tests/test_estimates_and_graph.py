@@ -86,12 +86,14 @@ def test_quantiles_within_rank_tolerance(t):
             assert ranks.size and min(abs(ranks - target)) <= 0.01 * n + 1e-9, (month, col)
 
 
-def test_forecast_matches_least_squares(t):
-    k = 6
-    got = {r["song_id"]: r for r in analytics.forecast_song_plays(t["song_logs"], t["songs"], k).collect()}
+@pytest.mark.parametrize("history_months", [None, 6])
+def test_forecast_matches_least_squares(t, history_months):
+    window = {"history_months": history_months} if history_months else {}  # the default is the whole history
+    got = {r["song_id"]: r for r in analytics.forecast_song_plays(t["song_logs"], t["songs"], **window).collect()}
     plays = analytics.catalogue_song_plays(t["song_logs"], t["songs"]).toPandas()
     last = plays["month"].max()
-    months = sorted(plays["month"].unique())[-k:]
+    months = sorted(plays["month"].unique())[-(history_months or 0) :]
+    k = len(months)
     assert months[-1] == last
     index = {m: i + 1 for i, m in enumerate(months)}
     series = defaultdict(lambda: np.zeros(k))

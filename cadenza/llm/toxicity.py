@@ -104,7 +104,12 @@ class ToxicityModel:
         return (EXACT, MISSPELLED, 0)[state[WORD]]
 
     def _chunk_kind(self, chunk: str) -> int:
-        found = [self.kind_of(word) for word in LETTERS.findall(chunk.lower())]
+        """The kind of the chunk's best match: its runs of letters, and from the first to the last with what is between."""
+        chunk = chunk.lower()
+        runs = [m.span() for m in LETTERS.finditer(chunk)]
+        if len(runs) > 1:  # a digit or sign may stand for a letter
+            runs.append((runs[0][0], runs[-1][1]))
+        found = [self.kind_of(chunk[start:end]) for start, end in runs]
         return EXACT if EXACT in found else max(found, default=0)
 
     def matches(self, text: str) -> tuple[int, int, int]:
@@ -174,13 +179,17 @@ def choose_terms(examples: DataFrame) -> list[str]:
 
 
 def simplest_terms(contexts: dict[str, int]) -> list[str]:
-    """Drop stems that one longer term explains, and terms that a remaining stem covers."""
+    """Drop stems that one longer term explains, and stems that a shorter one covers.
+
+    Words stay beside their stem, which matches exactly only: their
+    misspellings are found by the whole word.
+    """
 
     def covers(stem: str, term: str) -> bool:
         return stem.endswith("*") and stem != term and term.startswith(stem[:-1])
 
     kept = [t for t, n in contexts.items() if not any(covers(t, other) and m >= SAME_TERM * n for other, m in contexts.items())]
-    return sorted(t for t in kept if not any(covers(stem, t) and not covers(t, stem) for stem in kept))
+    return sorted(t for t in kept if not (t.endswith("*") and any(covers(stem, t) and not covers(t, stem) for stem in kept)))
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> list[float]:

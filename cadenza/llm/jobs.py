@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, passages, quality, secrets, toxicity, url_rules
+from cadenza.llm import (
+    bpe,
+    filter_audit,
+    fingerprints,
+    line_dedup,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    secrets,
+    source_audit,
+    toxicity,
+    url_rules,
+)
 from cadenza.llm.sources import corpus_table
 
 
@@ -90,3 +103,13 @@ def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs, "n_removed_lines")
+
+
+def audit_corpus_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five common filters remove from each source, in every order."""
+    return filter_audit.audit_filters(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+
+
+def compare_corpus_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the vocabularies of the corpus's sources differ."""
+    return source_audit.compare_sources(corpus_table(spark, root, "documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators.graph import ensure_checkpoint_dir
+from cadenza.session import new_work_dir
 from cadenza.sources.tables import table_path
 
 #: A side is sent to every executor only up to this size; beyond it the join shuffles.
@@ -22,6 +23,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a Parquet table in the shared checkpoint folder, from which later jobs read only the columns they need."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_enough(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a saved DataFrame for broadcast if its rows take at most BROADCAST_BYTES; else leave the join to Spark."""
     return df.hint("broadcast") if df.count() * row_bytes <= BROADCAST_BYTES else df

@@ -12,7 +12,7 @@ number of documents with each such set.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import permutations
 from math import factorial
 
@@ -52,40 +52,54 @@ def text_traits(texts: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def _numbered(shard: pa.Table, numbers: pa.Table) -> pa.Table:
-    """One shard with the global numbers of its words as columns."""
-    ids = np.empty(len(numbers), np.int64)
-    ids[numbers["place"].to_numpy()] = numbers["id"].to_numpy()
-    columns = ids[shard["places"].combine_chunks().flatten().to_numpy()]
+def _numbered(shard: pa.Table, known: pa.Table) -> pa.Table:
+    """One shard with global word numbers as columns; ``known`` has those of words that an earlier place has too."""
+    places = shard["places"].combine_chunks().flatten().to_numpy()
+    ids = _place(shard["shard"][0].as_py(), np.arange(places.max(initial=-1) + 1, dtype=np.int64))
+    ids[known["place"].to_numpy()] = known["id"].to_numpy()
+    columns = ids[places]
     return pa.table([shard["docs"], shard["starts"], one_list(columns), shard["counts"]], names=["docs", "starts", "columns", "counts"])
 
 
-def term_matrix(shards: DataFrame) -> DataFrame:
-    """The document-term matrix of ``word_shards``: for each shard its docs and the starts, columns and counts of their rows.
+def _summed(shard: pa.Table) -> pa.Table:
+    """The documents of a numbered shard with their row sums and nonzero counts."""
+    docs, starts, counts = (shard[name].combine_chunks().flatten() for name in ("docs", "starts", "counts"))
+    totals = np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))
+    starts = starts.to_numpy()
+    names = [*(field.name for field in docs.type), "n_words", "n_distinct"]
+    return pa.table([*docs.flatten(), pa.array(np.diff(totals[starts])), pa.array(np.diff(starts).astype(np.int64))], names=names)
+
+
+def _place(shard, place):
+    """A word's number: its shard's number and its place in the shard's list."""
+    return shard * (1 << 31) + place
+
 
-    A column is a word's number, the same in all shards: the place of the
-    word's first occurrence in the shards' word lists.
+def _with_numbers(shards: DataFrame, job: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Apply a job to every shard and the numbers of its words.
+
+    A word's number is the place of its first occurrence in all shards. Only
+    words that have an earlier place than their own are sent to a shard.
     """
-    place = F.shiftleft("shard", 31) + F.col("place")
-    ids = shard_words(shards).select("shard", "place", F.min(place).over(Window.partitionBy("word")).alias("id"))
-    schema = StructType([shards.schema["docs"], shards.schema["starts"], StructField("columns", ArrayType(LongType())), shards.schema["counts"]])
-    return shards.drop("words").groupBy("shard").cogroup(ids.groupBy("shard")).applyInArrow(_numbered, schema)
+    words = shard_words(shards).withColumn("own", _place(F.col("shard"), F.col("place")))
+    known = words.withColumn("id", F.min("own").over(Window.partitionBy("word"))).where("id < own").select("shard", "place", "id")
+    return shards.drop("words", "holders").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(job, schema)
 
 
-def document_sums(matrix: DataFrame) -> DataFrame:
-    """The docs of a term matrix, one row each, with n_words (row sums) and n_distinct (nonzero counts)."""
-    fields = matrix.schema["docs"].dataType.elementType.fields
-    schema = StructType([*fields, StructField("n_words", LongType()), StructField("n_distinct", LongType())])
+def term_matrix(shards: DataFrame) -> DataFrame:
+    """The document-term matrix of ``word_shards``: for each shard its docs and the starts, columns and counts of their rows.
+
+    A column is a word's number, the same in all shards.
+    """
+    columns = StructField("columns", ArrayType(LongType()))
+    return _with_numbers(shards, _numbered, StructType([shards.schema["docs"], shards.schema["starts"], columns, shards.schema["counts"]]))
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                docs, starts, counts = (batch.column(name).slice(row, 1).flatten() for name in ("docs", "starts", "counts"))
-                starts = starts.to_numpy()
-                totals = np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))
-                yield pa.RecordBatch.from_arrays([*docs.flatten(), pa.array(np.diff(totals[starts])), pa.array(np.diff(starts).astype(np.int64))], names=schema.names)
 
-    return matrix.select("docs", "starts", "counts").mapInArrow(summed, schema)
+def document_sums(shards: DataFrame) -> DataFrame:
+    """The docs of the term matrix, one row each, with n_words (row sums) and n_distinct (nonzero counts)."""
+    fields = shards.schema["docs"].dataType.elementType.fields
+    sums = [StructField("n_words", LongType()), StructField("n_distinct", LongType())]
+    return _with_numbers(shards, lambda shard, known: _summed(_numbered(shard, known)), StructType([*fields, *sums]))
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -95,7 +109,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     doc_id pass the copy filter, and so do rows without an id.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"), "text")
-    rows = saved(document_sums(term_matrix(word_shards(named, ["doc_id", "part"], traits=text_traits, trait_fields=TRAITS))))
+    rows = saved(document_sums(word_shards(named, ["doc_id", "part"], traits=text_traits, trait_fields=TRAITS)))
     copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     rows = rows.join(small_enough(saved(copied), 60), "digest", "left")
     failures = [

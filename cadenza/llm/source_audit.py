@@ -2,7 +2,8 @@
 
 Texts are factored into chunks, the runs between white space, which are
 counted once per document. Each distinct chunk of the whole corpus is cut
-into terms once, and the terms are joined back to the shards that hold the
+into terms once. Terms whose chunks have too few holders together cannot be
+kept by any language; the others are joined back to the shards that hold the
 chunks. A document lies within one shard, so a shard knows in how many of its
 documents a term occurs, and sums over shards are exact.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.sources import saved, small_enough
+from cadenza.llm.sources import saved, small_enough, written
 from cadenza.llm.word_shards import shard_words, word_shards
 
 #: Letters: A-Z, a-z and everything beyond ASCII.
@@ -59,15 +60,24 @@ def _term_counts(shard: pa.Table, terms: pa.Table) -> pa.Table:
 
 
 def term_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups (lang, source) of the documents, and for each group and term its documents and occurrences."""
+    """Groups (lang, source) of the documents, and for each group and term its documents and occurrences n.
+
+    Terms that fewer than LEAST_DOCUMENTS documents hold may be missing.
+    """
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     shards = word_shards(docs.select(*names, "text"), ["lang", "source"])
     groups = saved(shards.select(F.inline("docs")).distinct())
-    chunks = shard_words(shards)
-    terms = chunks.select("word").distinct().select("word", F.regexp_extract_all(F.translate("word", UPPER, LOWER), F.lit(TERM), F.lit(0)).alias("terms"))
-    terms = chunks.join(terms, "word").select("shard", "place", F.explode("terms").alias("term"))
+
+    chunks = shards.select(F.inline(F.arrays_zip("words", "holders"))).groupBy("words").agg(F.sum("holders").alias("holders"))
+    terms = F.regexp_extract_all(F.translate("words", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    cut = written(chunks.select(F.col("words").alias("word"), "holders", terms.alias("terms")).where(F.size("terms") > 0), "chunk-terms")
+    uses = cut.select("word", "holders", F.explode("terms").alias("term"))
+    hopeful = saved(uses.groupBy("term").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= LEAST_DOCUMENTS).select("term"))
+    uses = saved(uses.join(small_enough(hopeful, 60), "term").select("word", "term"))
+
+    found = shard_words(shards).join(small_enough(uses, 80), "word").select("shard", "place", "term")
     schema = "lang string, source string, term string, documents long, occurrences long"
-    counts = shards.drop("words").groupBy("shard").cogroup(terms.groupBy("shard")).applyInArrow(_term_counts, schema)
+    counts = shards.drop("words", "holders").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_term_counts, schema)
     return groups, counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("n"))
 
 

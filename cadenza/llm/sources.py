@@ -26,7 +26,7 @@ def saved(df: DataFrame) -> DataFrame:
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows as a Parquet table in the shared checkpoint folder, from which later jobs read only the columns they need."""
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows.parquet"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

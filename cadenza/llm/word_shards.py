@@ -1,9 +1,9 @@
 """Sparse word counts of documents, in shards.
 
-A shard covers a run of documents: a list of its distinct words, and for each
-document which of them occur how often, as the rows of a compressed sparse
-matrix (``starts`` of the rows, ``places`` of the words in the list,
-``counts``). Work on words then shuffles each word once per shard instead of
+A shard covers a run of documents: a list of its distinct words (with their
+``holders``, the number of documents they occur in), and for each document
+which of them occur how often, as the rows of a compressed sparse matrix
+(``starts`` of the rows, ``places`` of the words in the list, ``counts``). Work on words then shuffles each word once per shard instead of
 once per document.
 
 Words are runs of characters other than space and ``\\t`` to ``\\r``; case counts.
@@ -24,13 +24,13 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from cadenza.llm.sources import written
 
 #: Text of one shard; a longer document is a shard of its own.
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 32 << 20
 #: Room for the shards of one task in their numbers.
 SHARD_BITS = 12
 
 
-def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of some texts, and the starts, places and counts of their rows."""
+def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts with their holders, and the starts, places and counts of the texts' rows."""
     pieces = pc.ascii_split_whitespace(texts)
     words, rows = pieces.flatten(), pc.list_parent_indices(pieces)
     real = pc.greater(pc.binary_length(words), 0)
@@ -38,7 +38,9 @@ def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np
     size = max(1, len(words.dictionary))
     cells, counts = np.unique(rows * np.int64(size) + words.indices.to_numpy(), return_counts=True)
     starts = np.searchsorted(cells, np.arange(len(texts) + 1) * np.int64(size))
-    return words.dictionary, starts.astype(np.int32), (cells % size).astype(np.int32), counts.astype(np.int32)
+    places = (cells % size).astype(np.int32)
+    holders = np.bincount(places, minlength=len(words.dictionary))
+    return words.dictionary, *(x.astype(np.int32) for x in (holders, starts, places, counts))
 
 
 def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -69,7 +71,7 @@ def word_shards(
 
     Returns one row per shard: shard (its number), docs (for each document a
     struct of ``columns`` and of what ``traits`` finds in the texts, with
-    the types in ``trait_fields``), words, starts, places and counts. The
+    the types in ``trait_fields``), words, holders, starts, places and counts. The
     rows are written to the shared checkpoint folder. An empty table has no shards.
     """
     found = docs.select(*columns, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
@@ -80,7 +82,7 @@ def word_shards(
             StructField("shard", LongType()),
             StructField("docs", ArrayType(StructType(fields))),
             StructField("words", ArrayType(StringType())),
-            *(StructField(name, ArrayType(IntegerType())) for name in ("starts", "places", "counts")),
+            *(StructField(name, ArrayType(IntegerType())) for name in ("holders", "starts", "places", "counts")),
         ]
     )
 

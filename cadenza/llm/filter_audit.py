@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cadenza.llm.sources import saved, small_enough
-from cadenza.llm.word_shards import one_list, shard_words, word_shards
+from cadenza.llm.word_shards import one_list, shard_words, unpacked, word_shards
 
 #: A: few words. B: few distinct words. C: many capitals. D: symbols. E: copy of an earlier document.
 FILTERS = "ABCDE"
@@ -54,11 +54,10 @@ def text_traits(texts: pa.Array) -> dict[str, pa.Array]:
 
 def _numbered(shard: pa.Table, known: pa.Table) -> pa.Table:
     """One shard with global word numbers as columns; ``known`` has those of words that an earlier place has too."""
-    places = shard["places"].combine_chunks().flatten().to_numpy()
+    starts, places, counts = (unpacked(shard[name][0].as_py()) for name in ("starts", "places", "counts"))
     ids = _place(shard["shard"][0].as_py(), np.arange(places.max(initial=-1) + 1, dtype=np.int64))
     ids[known["place"].to_numpy()] = known["id"].to_numpy()
-    columns = ids[places]
-    return pa.table([shard["docs"], shard["starts"], one_list(columns), shard["counts"]], names=["docs", "starts", "columns", "counts"])
+    return pa.table([shard["docs"], *map(one_list, (starts, ids[places], counts))], names=["docs", "starts", "columns", "counts"])
 
 
 def _summed(shard: pa.Table) -> pa.Table:
@@ -83,7 +82,7 @@ def _with_numbers(shards: DataFrame, job: Callable[[pa.Table, pa.Table], pa.Tabl
     """
     words = shard_words(shards).withColumn("own", _place(F.col("shard"), F.col("place")))
     known = words.withColumn("id", F.min("own").over(Window.partitionBy("word"))).where("id < own").select("shard", "place", "id")
-    return shards.drop("words", "holders").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(job, schema)
+    return shards.drop("words").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(job, schema)
 
 
 def term_matrix(shards: DataFrame) -> DataFrame:
@@ -91,8 +90,8 @@ def term_matrix(shards: DataFrame) -> DataFrame:
 
     A column is a word's number, the same in all shards.
     """
-    columns = StructField("columns", ArrayType(LongType()))
-    return _with_numbers(shards, _numbered, StructType([shards.schema["docs"], shards.schema["starts"], columns, shards.schema["counts"]]))
+    schema = StructType([shards.schema["docs"], *StructType.fromDDL("starts array<int>, columns array<long>, counts array<int>").fields])
+    return _with_numbers(shards, _numbered, schema)
 
 
 def document_sums(shards: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Texts are factored into chunks, the runs between white space, which are
 counted once per document. Each distinct chunk of the whole corpus is cut
-into terms once. Terms whose chunks have too few holders together cannot be
-kept by any language; the others are joined back to the shards that hold the
-chunks. A document lies within one shard, so a shard knows in how many of its
+into terms once, and the terms are joined back to the shards that hold the
+chunk. A document lies within one shard, so a shard knows in how many of its
 documents a term occurs, and sums over shards are exact.
 """
 
@@ -15,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.sources import saved, small_enough, written
-from cadenza.llm.word_shards import shard_words, word_shards
+from cadenza.llm.sources import saved, small_enough
+from cadenza.llm.word_shards import shard_words, unpacked, word_shards
 
 #: Letters: A-Z, a-z and everything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -29,56 +28,61 @@ TOP_TERMS = 50
 
 
 def _term_counts(shard: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term in one shard, by language and source."""
-    words = terms["term"].combine_chunks().dictionary_encode()
+    """For each language and term in one shard: its documents, its sources and its occurrences n in each of them."""
     order = np.argsort(terms["place"].to_numpy(), kind="stable")
+    words = terms["term"].combine_chunks().dictionary_encode()
     place, term = terms["place"].to_numpy()[order], words.indices.to_numpy()[order]
-    starts, places, counts = (shard[name].combine_chunks().flatten().to_numpy() for name in ("starts", "places", "counts"))
-    docs = shard["docs"].combine_chunks().flatten()
-    keys = docs.flatten()
+    starts, places, counts = (unpacked(shard[name][0].as_py()) for name in ("starts", "places", "counts"))
+    lang, source = (column.dictionary_encode() for column in shard["docs"].combine_chunks().flatten().flatten())
 
     # Every use of a chunk becomes one row for each of its terms.
-    first, after = np.searchsorted(place, places, "left"), np.searchsorted(place, places, "right")
-    each = after - first
+    first = np.searchsorted(place, np.arange(places.max(initial=-1) + 2))
+    each = np.diff(first)[places]
     use = np.repeat(np.arange(len(places)), each)
-    found = term[np.arange(len(use)) - np.repeat(np.cumsum(each) - each, each) + first[use]]
-    doc = np.repeat(np.arange(len(docs)), np.diff(starts))[use]
-
-    group = pa.table([keys[0], keys[1]], names=["lang", "source"])
-    lang, source = (group[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
-    sources, size = max(1, len(source.dictionary)), max(1, len(words.dictionary))
-    own = lang.indices.to_numpy() * np.int64(sources) + source.indices.to_numpy()
-    cells, at = np.unique(doc * np.int64(size) + found, return_inverse=True)
-    occurrences = np.bincount(at, counts[use], len(cells)).astype(np.int64)
-    cells, at = np.unique(own[cells // size] * np.int64(size) + cells % size, return_inverse=True)
-    totals = np.bincount(at, occurrences, len(cells)).astype(np.int64)
-    own, found = cells // size, cells % size
-    return pa.table(
-        [lang.dictionary.take(pa.array(own // sources)), source.dictionary.take(pa.array(own % sources)), words.dictionary.take(pa.array(found)), pa.array(np.bincount(at, minlength=len(cells))), pa.array(totals)],
-        names=["lang", "source", "term", "documents", "occurrences"],
-    )
-
-
-def term_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups (lang, source) of the documents, and for each group and term its documents and occurrences n.
-
-    Terms that fewer than LEAST_DOCUMENTS documents hold may be missing.
-    """
+    found = term[np.arange(len(use)) - np.repeat(np.cumsum(each) - each, each) + first[places[use]]]
+    doc = np.repeat(np.arange(len(lang)), np.diff(starts))[use]
+
+    def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, at = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(at, values, len(keys)).astype(np.int64)
+
+    size, sources = max(1, len(words.dictionary)), max(1, len(source.dictionary))
+    cells, n = summed(doc * np.int64(size) + found, counts[use])
+    doc, found = cells // size, cells % size
+    cell = lang.indices.to_numpy()[doc] * np.int64(size) + found
+    of_source, n = summed(cell * sources + source.indices.to_numpy()[doc], n)
+    cells, documents = summed(cell, np.ones(len(cell)))
+    offsets = pa.array(np.searchsorted(of_source // sources, np.append(cells, cells[-1:] + 1)).astype(np.int32))
+    if not len(cells):
+        offsets = pa.array([0], pa.int32())
+    columns = [
+        lang.dictionary.take(pa.array(cells // size)),
+        words.dictionary.take(pa.array(cells % size)),
+        pa.array(documents),
+        pa.ListArray.from_arrays(offsets, source.dictionary.take(pa.array(of_source % sources))),
+        pa.ListArray.from_arrays(offsets, pa.array(n)),
+    ]
+    return pa.table(columns, names=["lang", "term", "documents", "source", "n"])
+
+
+def kept_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups (lang, source) of the documents, and how often (n) each group has each term that its language keeps."""
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     shards = word_shards(docs.select(*names, "text"), ["lang", "source"])
     groups = saved(shards.select(F.inline("docs")).distinct())
 
-    chunks = shards.select(F.inline(F.arrays_zip("words", "holders"))).groupBy("words").agg(F.sum("holders").alias("holders"))
-    terms = F.regexp_extract_all(F.translate("words", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    cut = written(chunks.select(F.col("words").alias("word"), "holders", terms.alias("terms")).where(F.size("terms") > 0), "chunk-terms")
-    uses = cut.select("word", "holders", F.explode("terms").alias("term"))
-    hopeful = saved(uses.groupBy("term").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= LEAST_DOCUMENTS).select("term"))
-    uses = saved(uses.join(small_enough(hopeful, 60), "term").select("word", "term"))
+    # Rows with the same chunk stand together; the first of them is cut, and the others take its terms over.
+    same = Window.partitionBy("word").orderBy("shard")
+    cut = F.regexp_extract_all(F.translate("word", UPPER, LOWER), F.lit(TERM), F.lit(0))
+    chunks = shard_words(shards).withColumn("terms", F.when(F.row_number().over(same) == 1, cut))
+    terms = chunks.withColumn("terms", F.first("terms").over(same)).select("shard", "place", F.explode("terms").alias("term"))
 
-    found = shard_words(shards).join(small_enough(uses, 80), "word").select("shard", "place", "term")
-    schema = "lang string, source string, term string, documents long, occurrences long"
-    counts = shards.drop("words", "holders").groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(_term_counts, schema)
-    return groups, counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("n"))
+    schema = "lang string, term string, documents long, source array<string>, n array<long>"
+    counts = shards.drop("words").groupBy("shard").cogroup(terms.groupBy("shard")).applyInArrow(_term_counts, schema)
+    documents = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    kept = counts.withColumn("documents", documents).where(F.col("documents") >= LEAST_DOCUMENTS)
+    uses = kept.select("lang", "term", F.inline(F.arrays_zip("source", "n")))
+    return groups, uses.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -103,10 +107,10 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     sources count as empty ones, and repeated rows as often as they occur. A
     source without kept terms has pairs only; an empty table gives no rows.
     """
-    groups, counts = term_counts(docs)
-    counts = saved(counts)
-    kept = saved(counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n")).where(F.col("documents") >= LEAST_DOCUMENTS))
-    own = saved(counts.join(kept.select("lang", "term", "lang_n"), ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"))
+    groups, uses = kept_terms(docs)
+    uses = saved(uses)
+    kept = saved(uses.groupBy("lang", "term").agg(F.sum("n").alias("lang_n")))
+    own = saved(uses.join(kept, ["lang", "term"]))
 
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -1,9 +1,9 @@
 """Sparse word counts of documents, in shards.
 
-A shard covers a run of documents: a list of its distinct words (with their
-``holders``, the number of documents they occur in), and for each document
-which of them occur how often, as the rows of a compressed sparse matrix
-(``starts`` of the rows, ``places`` of the words in the list, ``counts``). Work on words then shuffles each word once per shard instead of
+A shard covers a run of documents: a list of its distinct words, and for each
+document which of them occur how often, as the rows of a compressed sparse
+matrix (``starts`` of the rows, ``places`` of the words in the list,
+``counts``). These are kept as bytes; see ``packed``. Work on words then shuffles each word once per shard instead of
 once per document.
 
 Words are runs of characters other than space and ``\\t`` to ``\\r``; case counts.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from cadenza.llm.sources import written
 
@@ -29,8 +29,18 @@ SHARD_BYTES = 32 << 20
 SHARD_BITS = 12
 
 
-def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of some texts with their holders, and the starts, places and counts of the texts' rows."""
+def packed(values: np.ndarray) -> bytes:
+    """32-bit integers as their lowest bytes, then their second ones and so on, which compresses well."""
+    return values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that ``packed`` was given."""
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts, and the starts, places and counts of the texts' rows."""
     pieces = pc.ascii_split_whitespace(texts)
     words, rows = pieces.flatten(), pc.list_parent_indices(pieces)
     real = pc.greater(pc.binary_length(words), 0)
@@ -38,9 +48,7 @@ def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np
     size = max(1, len(words.dictionary))
     cells, counts = np.unique(rows * np.int64(size) + words.indices.to_numpy(), return_counts=True)
     starts = np.searchsorted(cells, np.arange(len(texts) + 1) * np.int64(size))
-    places = (cells % size).astype(np.int32)
-    holders = np.bincount(places, minlength=len(words.dictionary))
-    return words.dictionary, *(x.astype(np.int32) for x in (holders, starts, places, counts))
+    return words.dictionary, starts, cells % size, counts
 
 
 def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -71,7 +79,7 @@ def word_shards(
 
     Returns one row per shard: shard (its number), docs (for each document a
     struct of ``columns`` and of what ``traits`` finds in the texts, with
-    the types in ``trait_fields``), words, holders, starts, places and counts. The
+    the types in ``trait_fields``), words, starts, places and counts. The
     rows are written to the shared checkpoint folder. An empty table has no shards.
     """
     found = docs.select(*columns, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
@@ -82,7 +90,7 @@ def word_shards(
             StructField("shard", LongType()),
             StructField("docs", ArrayType(StructType(fields))),
             StructField("words", ArrayType(StringType())),
-            *(StructField(name, ArrayType(IntegerType())) for name in ("holders", "starts", "places", "counts")),
+            *(StructField(name, BinaryType()) for name in ("starts", "places", "counts")),
         ]
     )
 
@@ -93,8 +101,9 @@ def word_shards(
                 part = batch.slice(begin, end - begin)
                 texts = part.column(len(columns))
                 own = [*part.columns[:-1], *(traits(texts).values() if traits else ())]
-                row = [pa.StructArray.from_arrays(own, names), *counted_words(texts)]
-                yield pa.RecordBatch.from_arrays([pa.array([number]), *map(one_list, row)], names=schema.names)
+                words, *matrix = counted_words(texts)
+                row = [one_list(pa.StructArray.from_arrays(own, names)), one_list(words), *(pa.array([packed(x)]) for x in matrix)]
+                yield pa.RecordBatch.from_arrays([pa.array([number]), *row], names=schema.names)
                 number += 1
 
     return written(found.mapInArrow(count, schema), "word-shards")

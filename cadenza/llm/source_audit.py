@@ -62,7 +62,9 @@ def _term_counts(shard: pa.Table, terms: pa.Table) -> pa.Table:
         pa.ListArray.from_arrays(offsets, source.dictionary.take(pa.array(of_source % sources))),
         pa.ListArray.from_arrays(offsets, pa.array(n)),
     ]
-    return pa.table(columns, names=["lang", "term", "documents", "source", "n"])
+    # Rows that differ only in their term stand together, so that they compress well.
+    alike = np.lexsort((documents, of_source[offsets.to_numpy()[:-1]] % sources, cells // size, np.diff(offsets)))
+    return pa.table(columns, names=["lang", "term", "documents", "source", "n"]).take(pa.array(alike))
 
 
 def kept_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

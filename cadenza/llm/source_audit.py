@@ -126,7 +126,7 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     sources = saved(groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"), F.first("terms").alias("terms")))
     by_term = own.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("counts"))
     share = F.transform("sources", lambda s: _share(F.coalesce(F.try_element_at("counts", s["source"]), F.lit(0)), s["total"], F.col("terms")))
-    rows = by_term.join(sources, "lang").select("lang", share.alias("shares")).select("lang", "shares", F.posexplode("shares").alias("a", "p"))
+    rows = by_term.join(small_enough(sources, 50 * groups.count()), "lang").select("lang", share.alias("shares")).select("lang", "shares", F.posexplode("shares").alias("a", "p"))
     differences = rows.select("lang", "a", "p", F.posexplode("shares").alias("b", "q")).groupBy("lang", "a", "b").agg(F.sum(F.abs(F.col("p") - F.col("q"))).alias("value"))
     pairs = sources.select("lang", "sources", F.posexplode("sources.source").alias("a", "source")).select("lang", "a", "source", F.posexplode("sources.source").alias("b", "item"))
     pairs = pairs.where("a <> b").join(differences, ["lang", "a", "b"], "left").withColumn("value", F.coalesce("value", F.lit(0)))

@@ -144,13 +144,21 @@ def rekey(table: DataFrame, column: str, mapping: DataFrame, where: F.Column | N
     return renamed.select(*table.columns, "_renamed"), F.col("_renamed")
 
 
-def upsert_add(ledger: DataFrame, delta: DataFrame, key: Sequence[str], column: str = "amount") -> DataFrame:
-    """Insert rows, or add to the amount already there (insert-or-add by key)."""
-    key = list(key)
-    dtype = ledger.schema[column].dataType
+def upsert_add(
+    table: DataFrame, delta: DataFrame, key: Sequence[str], columns: str | Sequence[str] = "amount", latest: Sequence[str] = ()
+) -> DataFrame:
+    """Insert rows, or add to the amounts already there (insert-or-add by key).
+
+    ``columns`` are added up; of ``latest`` columns the greater value stays.
+    """
+    key, columns = list(key), [columns] if isinstance(columns, str) else list(columns)
+    names = [*key, *columns, *latest]
     return (
-        ledger.select(*key, column)
-        .unionByName(delta.select(*key, column))
+        table.select(*names)
+        .unionByName(delta.select(*names))
         .groupBy(*key)
-        .agg(F.sum(column).cast(dtype).alias(column))
+        .agg(
+            *(F.sum(c).cast(table.schema[c].dataType).alias(c) for c in columns),
+            *(F.max(c).alias(c) for c in latest),
+        )
     )

@@ -8,6 +8,7 @@ folder) and returns what it wrote, read back from there.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,27 +48,37 @@ def _layout(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def load_table(spark: SparkSession, name: str, source_root: str, dest_root: str) -> tuple[str, int, int]:
+def load_table(
+    spark: SparkSession, name: str, source_root: str, dest_root: str, raw_schema: T.StructType | str | None = None
+) -> tuple[str, int, int]:
     """Load one raw table into its declared schema, drop exact repeats and write it, replacing any copy.
 
-    Text months, clock-time durations and other raw forms are converted on
+    The files are read with ``raw_schema``, or with the table's declared
+    schema. Text months, clock-time durations and other raw forms are converted on
     the way in (``cadenza.functions.conform``). Returns (name, rows read,
     rows written); both counts are observed during the write itself, so the
     table is scanned once.
     """
     read_obs = Observation(f"read_{name}")
     written_obs = Observation(f"written_{name}")
-    raw = read_raw_table(spark, source_root, name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    raw = read_raw_table(spark, source_root, name, raw_schema).observe(read_obs, F.count(F.lit(1)).alias("rows"))
     # Counted after the layout exchange, so the range sampling pass does not count twice.
     clean = _layout(raw.distinct(), name).observe(written_obs, F.count(F.lit(1)).alias("rows"))
     write_table(clean, dest_root, name)
     return name, int(read_obs.get["rows"]), int(written_obs.get["rows"])
 
 
-def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None = None, parallel_jobs: int = 4) -> DataFrame:
+def load_catalogue(
+    spark: SparkSession,
+    source_root: str,
+    dest_root: str | None = None,
+    parallel_jobs: int = 4,
+    raw_schemas: Mapping[str, T.StructType | str] | None = None,
+) -> DataFrame:
     """Load the twelve raw tables, drop exact repeats, write the clean tables and their check reports.
 
-    Every table is read with its declared schema; rows repeated identically
+    Every table is read with its declared schema, or with the one that
+    ``raw_schemas`` gives for an export in other forms; rows repeated identically
     are written once; nothing else is removed (orphans, nulls in optional
     columns and over-long values are kept and reported). ``song_logs`` and
     ``ledger_entries`` are written partitioned by month. Each table is
@@ -83,7 +94,7 @@ def load_catalogue(spark: SparkSession, source_root: str, dest_root: str | None
         raise ValueError("the clean catalogue must be written to a different root than its source")
 
     def load(name: str) -> tuple[str, int, int]:
-        return load_table(spark, name, source_root, dest)
+        return load_table(spark, name, source_root, dest, (raw_schemas or {}).get(name))
 
     # Tables are independent jobs; submitting them together lets small tables
     # fill cores the large ones leave idle.
@@ -116,11 +127,8 @@ def set_song_plays_from_logs(spark: SparkSession, root: str, out_root: str | Non
     t = Tables(spark, root)
     songs = t["songs"]
     plays = song_plays_in_month(t["song_logs"], month)
-    # One change per key, so a song key repeated in the table is not multiplied by the join.
-    changes_df = songs.select("song_id").distinct().join(plays, "song_id", "left").select(
-        "song_id", F.coalesce(F.col("plays"), F.lit(0)).cast("bigint").alias("current_plays")
-    )
-    updated = changes.update_rows(songs, changes_df, ["song_id"])
+    counters = plays.select("song_id", F.col("plays").alias("current_plays"))
+    updated = changes.update_rows(songs, counters, ["song_id"], default={"current_plays": 0})
     dest = _output_root(spark, out_root, "songs-from-logs")
     write_table(updated, dest, "songs")
     return read_table(spark, dest, "songs")

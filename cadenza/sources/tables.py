@@ -3,8 +3,8 @@
 A table ``name`` lives at ``{root}/{name}.parquet`` (a file or a folder of
 files, possibly partitioned by month). Clean tables are always read with
 their declared schema, so a file with drifted types fails loudly instead of
-being guessed. Raw exports, which the loader turns into clean tables, are
-read with their own types and converted column by column.
+being guessed. Raw exports in other forms, which the loader turns into clean
+tables, are read with a schema stated for them and converted column by column.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cadenza.functions.conform import conform
 from cadenza.schemas import MONTH_PARTITIONED, NULLABLE, RECORD_SCHEMAS, SCHEMAS
@@ -35,13 +36,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
-def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a raw export of a table and convert it to the declared schema.
+def read_raw_table(spark: SparkSession, root: str, name: str, raw_schema: StructType | str | None = None) -> DataFrame:
+    """Scan a raw export of a table, whose own columns ``raw_schema`` states, and convert it to the declared schema.
+
+    Without ``raw_schema`` the export has the declared types already.
 
     Text months and dates, clock-time durations, 0/1 flags and narrower
     numbers are converted; missing optional columns become null.
     """
-    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name], NULLABLE.get(name, frozenset()), name)
+    raw = spark.read.schema(raw_schema or SCHEMAS[name]).parquet(table_path(root, name))
+    return conform(raw, SCHEMAS[name], NULLABLE.get(name, frozenset()), name)
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: Iterable[str] | None = None) -> str:

@@ -1,26 +1,35 @@
 """Play totals from deliveries that may repeat a report for a limited time.
 
 A feed may deliver a report again, but copies that come more than EXPIRY_DAYS
-after the report was logged are expired and never count. So the stream has to
-remember a report only until its last possible copy: Spark's state store
-drops it once the watermark on delivery times has passed. Expired rows and
-reports that missed their month's grace period go to tables of their own.
+after the report was logged are expired and never count. So a report matters
+only until its last possible copy. Counted reports are filed by the month in
+which they were logged (``seen``, see ``cadenza.streaming.deltas``), and a batch
+looks only at the months of its own unexpired rows. A month of ``seen`` is
+therefore forgotten by itself EXPIRY_DAYS after its end: nothing reads it any
+more, and a lifecycle rule of the storage may drop it. Rows that come out of
+order still find their copies, as long as the month is there.
+
+Expired rows and reports that missed their month's grace period go to tables
+of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.functions.months import grace_deadline
 from cadenza.schemas import RECORD_SCHEMAS
-from cadenza.streaming.deltas import file_stream, read_deltas, write_batch_delta
+from cadenza.streaming.deltas import run_incremental_stream, write_batch_delta
+from cadenza.streaming.totals import merge_totals, month_totals
 
 EXPIRY_DAYS = 30
 REPORT = ["song_id", "play_count", "month", "logged_at"]
-TOTALS = "song_id string, plays long, late_rows long, month date"
+COUNTS = ["plays", "late_rows", "expired_rows"]
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("song_id", T.StringType()), T.StructField("month", T.DateType()), *(T.StructField(c, T.LongType()) for c in COUNTS)]
+)
 
 
 def _folder(out_root: str, name: str) -> str:
@@ -32,53 +41,35 @@ def _expired() -> F.Column:
     return F.coalesce(F.col("delivered_at") > allowed, F.lit(False))
 
 
-def _run(rows: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available, going on from the last run's checkpoint."""
-    stream = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    stream.trigger(availableNow=True).start().awaitTermination()
-
-
 def stream_deliveries(spark: SparkSession, source_path: str, out_root: str, files_per_batch: int | None = None) -> None:
-    """Add all new deliveries to the tables under ``out_root``.
+    """Add all new deliveries to the tables under ``out_root``, in whatever order their files come.
 
-    Writes ``totals`` (changes per song and month), ``late`` (reports after
-    their grace period) and ``expired`` (rows that never count), each in one
-    folder per batch, which a repeated batch replaces. Files are expected in
-    order of delivery, give or take EXPIRY_DAYS.
+    Merges each batch into ``totals`` (by month) and writes ``late`` (reports
+    after their grace period) and ``expired`` (rows that never count) in one
+    folder per batch, which a repeated batch replaces.
     """
-    deliveries = file_stream(spark, source_path, RECORD_SCHEMAS["play_deliveries"], files_per_batch)
     on_time = F.coalesce(F.col("logged_at") < grace_deadline("month"), F.lit(False))
+    none = F.lit(0).cast("long")
 
-    def add_reports(batch: DataFrame, batch_id: int) -> None:
-        reports = batch.withColumn("on_time", on_time).persist()  # the state is read and written once
-        try:
-            totals = reports.groupBy("song_id", "month").agg(
-                F.sum(F.when(F.col("on_time"), F.col("play_count")).otherwise(0)).alias("plays"),
-                F.count_if(~F.col("on_time")).alias("late_rows"),
-            )
-            write_batch_delta(totals, _folder(out_root, "totals"), batch_id)
-            write_batch_delta(reports.where("not on_time").select(*REPORT), _folder(out_root, "late"), batch_id, cluster=False)
-        finally:
-            reports.unpersist()
-
-    def add_expired(batch: DataFrame, batch_id: int) -> None:
-        write_batch_delta(batch, _folder(out_root, "expired"), batch_id, cluster=False)
-
-    reports = (
-        deliveries.where(~_expired())
-        .withWatermark("delivered_at", f"{EXPIRY_DAYS} days")
-        .dropDuplicatesWithinWatermark(REPORT)
+    def unexpired(batch: DataFrame, batch_id: int) -> DataFrame:
+        write_batch_delta(batch.where(_expired()), _folder(out_root, "expired"), batch_id, cluster=False)
+        return batch.where(~_expired())
+
+    def add(reports: DataFrame, batch_id: int) -> None:
+        late = reports.where(~on_time).select(*REPORT)
+        write_batch_delta(late, _folder(out_root, "late"), batch_id, cluster=False)
+        expired = spark.read.schema(RECORD_SCHEMAS["play_deliveries"]).parquet(f"{_folder(out_root, 'expired')}/batch_id={batch_id}")
+        rows = reports.select(
+            "song_id", "month", F.when(on_time, F.col("play_count")).otherwise(0).alias("plays"), (~on_time).cast("long").alias("late_rows"), none.alias("expired_rows")
+        ).unionByName(expired.select("song_id", "month", none.alias("plays"), none.alias("late_rows"), F.lit(1).cast("long").alias("expired_rows")))
+        changes = rows.groupBy("song_id", "month").agg(*(F.sum(c).alias(c) for c in COUNTS))
+        merge_totals(changes, _folder(out_root, "totals"), batch_id, ["song_id", "month"], COUNTS)
+
+    run_incremental_stream(
+        spark, source_path, RECORD_SCHEMAS["play_deliveries"], REPORT, "logged_at", out_root, add, files_per_batch, unexpired
     )
-    _run(reports, add_reports, _folder(out_root, "_reports_checkpoint"))
-    _run(deliveries.where(_expired()), add_expired, _folder(out_root, "_expired_checkpoint"))
 
 
 def delivered_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """On-time plays, late reports and expired rows per song and month."""
-    counted = read_deltas(spark, _folder(out_root, "totals"), spark.createDataFrame([], TOTALS).schema)
-    expired = read_deltas(spark, _folder(out_root, "expired"), RECORD_SCHEMAS["play_deliveries"])
-    none = F.lit(0).cast("long")
-    rows = counted.select("song_id", "month", "plays", "late_rows", none.alias("expired_rows")).unionByName(
-        expired.select("song_id", "month", none.alias("plays"), none.alias("late_rows"), F.lit(1).cast("long").alias("expired_rows"))
-    )
-    return rows.groupBy("song_id", "month").agg(*(F.sum(c).alias(c) for c in ("plays", "late_rows", "expired_rows")))
+    return month_totals(spark, _folder(out_root, "totals"), TOTALS_SCHEMA)

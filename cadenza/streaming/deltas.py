@@ -1,4 +1,4 @@
-"""Exactly-once additive deltas from a stream of rows that may be delivered more than once.
+"""Exactly-once changes from a stream of rows that may be delivered more than once.
 
 Each micro-batch of new files goes through ``foreachBatch``:
 
@@ -18,12 +18,11 @@ Each micro-batch of new files goes through ``foreachBatch``:
    day filter is pushed to the scan). The cost of a batch therefore follows
    the months it touches, not the number of batches before it.
 3. The new rows are written to ``seen/_day_month=M/batch_id=N`` and the
-   caller aggregates them into one delta per group, written to
-   ``deltas/batch_id=N``.
+   caller merges them into its totals (``cadenza.streaming.totals``) or writes
+   them to ``batch_id=N`` folders of its own.
 
-Every output of batch N lives in its own ``batch_id=N`` folders and is
-written with (dynamic partition) overwrite, and step 2 ignores batch N's own
-seen rows, so a replayed batch (after a failure, Spark re-runs the last
+Every output of batch N is written with (dynamic partition) overwrite to
+places that only batch N writes, and step 2 ignores batch N's own seen rows, so a replayed batch (after a failure, Spark re-runs the last
 uncommitted batch with the same id and files) recomputes and replaces
 exactly its own output.
 The stream's checkpoint records which files were committed, so a restart
@@ -192,9 +191,12 @@ def run_incremental_stream(
     out_root: str,
     on_new_rows: Callable[[DataFrame, int], None],
     files_per_batch: int | None = None,
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> None:
     """Read Parquet files as a stream and hand each batch's never-seen rows to ``on_new_rows``.
 
+    ``prepare`` gets each batch first and returns the rows to go on with.
+
     Runs until everything available has been processed (``availableNow``),
     then stops; run it again later to pick up new files from where it left
     off. The seen table and the checkpoint live under ``out_root``.
@@ -204,6 +206,7 @@ def run_incremental_stream(
     rows = file_stream(spark, source_path, schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch, batch_id) if prepare else batch
         rows = batch.dropDuplicates(list(key)).withColumn(DAY, arrival_day(day_of)).persist()
         new = unseen_rows(spark, rows, key, seen_root, batch_id).persist()
         try:

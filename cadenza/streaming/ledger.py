@@ -3,9 +3,9 @@
 Postings can be delivered more than once; an entry_id ingested by any
 earlier micro-batch (or before a restart) is dropped (see
 ``cadenza.streaming.deltas``; a copy carries its original posting time, so
-it is looked up among the entries posted that day). Each batch adds one
-delta per (ledger, party, month) — amount, entries and latest posting
-time — and the balance table is the insert-or-add of all deltas.
+it is looked up among the entries posted that day). Each batch is merged
+into the balances — amount, entries and latest posting time per ledger, party
+and month — of the months it posts to (``cadenza.streaming.totals``).
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from cadenza.functions.money import money_sum
 from cadenza.schemas import MONEY, SCHEMAS
-from cadenza.streaming.deltas import read_deltas, run_incremental_stream, write_batch_delta
+from cadenza.streaming.deltas import run_incremental_stream
+from cadenza.streaming.totals import merge_totals, month_totals
 
-DELTA_SCHEMA = T.StructType(
+BALANCES_SCHEMA = T.StructType(
     [
         T.StructField("ledger", T.StringType(), True),
         T.StructField("party_id", T.StringType(), True),
@@ -32,7 +33,7 @@ DELTA_SCHEMA = T.StructType(
 
 def _paths(out_root: str) -> dict[str, str]:
     root = out_root.rstrip("/")
-    return {"deltas": f"{root}/ledger_balance_deltas"}
+    return {"balances": f"{root}/ledger_balances"}
 
 
 def batch_delta(entries: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_ledger_postings(
     paths = _paths(out_root)
 
     def on_new_rows(entries: DataFrame, batch_id: int) -> None:
-        write_batch_delta(batch_delta(entries), paths["deltas"], batch_id)
+        merge_totals(batch_delta(entries), paths["balances"], batch_id, ["ledger", "party_id", "month"], ["amount", "entries"], ["last_posted_at"])
 
     run_incremental_stream(
         spark, source_path, SCHEMAS["ledger_entries"], ["entry_id"], "posted_at", out_root, on_new_rows, files_per_batch
@@ -63,12 +64,5 @@ def stream_ledger_postings(
 
 def ledger_balances(spark: SparkSession, out_root: str) -> DataFrame:
     """Current balance per (ledger, party, month): amount, entries and latest posting time."""
-    return (
-        read_deltas(spark, _paths(out_root)["deltas"], DELTA_SCHEMA)
-        .groupBy("ledger", "party_id", "month")
-        .agg(
-            money_sum("amount").alias("amount"),
-            F.sum("entries").cast("bigint").alias("entries"),
-            F.max("last_posted_at").alias("last_posted_at"),
-        )
-    )
+    balances = month_totals(spark, _paths(out_root)["balances"], BALANCES_SCHEMA)
+    return balances.select("ledger", "party_id", "month", "amount", "entries", "last_posted_at")

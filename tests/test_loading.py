@@ -32,12 +32,14 @@ def test_clock_durations_become_seconds(spark):
     assert [r.s for r in df.collect()] == [210, 210, 45, 3600, 185, None, None, None, None]
 
 
+RAW_SONGS = (
+    "song_id string, title string, album_id string, current_plays int, royalty_rate double, "
+    "is_royalty_paid int, release_date string, duration_s string, extra string"
+)
+
+
 def write_raw_songs(spark, root, rows):
-    schema = (
-        "song_id string, title string, album_id string, current_plays int, royalty_rate double, "
-        "is_royalty_paid int, release_date string, duration_s string, extra string"
-    )
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/songs.parquet")
+    spark.createDataFrame(rows, RAW_SONGS).coalesce(1).write.mode("overwrite").parquet(f"{root}/songs.parquet")
 
 
 def test_raw_songs_load_into_the_declared_schema(spark, work_dir):
@@ -50,7 +52,7 @@ def test_raw_songs_load_into_the_declared_schema(spark, work_dir):
         ("s3", "Three", "al2", 7, 0.1, 0, "1770-01-01", None, "y"),
     ]
     write_raw_songs(spark, raw, rows)
-    assert load_table(spark, "songs", raw, clean) == ("songs", 4, 3)
+    assert load_table(spark, "songs", raw, clean, RAW_SONGS) == ("songs", 4, 3)
     songs = read_table(spark, clean, "songs")
     got = sorted(tuple(r) for r in songs.collect())
     assert got == [
@@ -64,4 +66,4 @@ def test_unreadable_raw_value_stops_the_load(spark, work_dir):
     raw, clean = f"{work_dir}/raw", f"{work_dir}/clean"
     write_raw_songs(spark, raw, [("s1", "One", "al1", 1, 0.25, 1, "the first of May", "1:00", None)])
     with pytest.raises(Exception, match="songs.release_date"):
-        load_table(spark, "songs", raw, clean)
+        load_table(spark, "songs", raw, clean, RAW_SONGS)

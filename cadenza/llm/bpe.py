@@ -11,6 +11,7 @@ follow by stepping back from its end, last token by last token.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from array import array
@@ -33,10 +34,12 @@ PLAIN = re.compile("[ \t-\r!-~À-ÖØ-öø-ÿ]*")
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t-\ra-z0-9ß-öø-ÿ]+")
 #: The vocabulary writes bytes without a printable Latin-1 character as letters from U+0100 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
-CACHED_CHUNKS = 50_000
-CACHED_WORDS = 300_000
-CACHED_PAIRS = 150_000
+#: Workers outlive their tasks, so what they remember has to stay small.
+CACHED_CHUNKS = 30_000
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 100_000
 CHARS_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 500
 
 
 class WordEncoder:
@@ -270,3 +273,27 @@ def decode(ids: Column, tokenizer: str) -> Column:
         return pa.array([text_of(r.values.to_numpy(zero_copy_only=False).tolist(), tokenizer) if r.is_valid else "" for r in rows], pa.string())
 
     return decoded(ids)
+
+
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """Encode a text and decode it again, keeping only n_tokens and the digests ids_sha256 and decoded_sha256.
+
+    The first digest is that of the decimal ids, joined by a space. Ids
+    never leave the worker, and only ROWS_AT_ONCE texts have theirs in memory.
+    A null text is an empty one.
+    """
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def described(texts: pa.Array) -> pa.Array:
+        encoder = word_encoder(tokenizer)
+        rows = []
+        for begin in range(0, len(texts), ROWS_AT_ONCE):
+            for ids in encoder.encode_texts([t or "" for t in texts.slice(begin, ROWS_AT_ONCE).to_pylist()]):
+                ids = ids.tolist()
+                spoken = (" ".join(map(str, ids)), text_of(ids, tokenizer))
+                rows.append((len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spoken)))
+        columns = list(zip(*rows)) or [[]] * 3
+        types = [pa.int64(), pa.string(), pa.string()]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return described.asNondeterministic()(text)  # one run serves all three

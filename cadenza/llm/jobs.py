@@ -72,14 +72,8 @@ def scan_documents_for_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and their decoded text, both given by their digests."""
-    tokenizer = word_tokenizer()
-    encoded = corpus_table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
-    )
+    docs = corpus_table(spark, root, "documents")
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), word_tokenizer()).alias("found")).select("doc_id", "found.*")
 
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:

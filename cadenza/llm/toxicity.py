@@ -32,7 +32,8 @@ SAME_TERM = 0.8
 #: Shorter terms must match exactly.
 SHORTEST_MISSPELLED = 5
 CONTEXT_WORDS = 8
-CACHED_WORDS = 300_000
+#: Workers outlive their tasks, so what they remember has to stay small.
+CACHED_WORDS = 100_000
 OPENING, CLOSING = "\"“„«‹‘'", "\"”“»›’'"
 LETTERS = re.compile(r"[^\W\d_]+")
 EXACT, MISSPELLED = 1, 2

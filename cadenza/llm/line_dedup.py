@@ -23,14 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.shingles import placed_word_hashes, run_hashes
-from cadenza.llm.sources import saved, small_enough
+from cadenza.llm.sources import free_name, saved, small_enough
 
 WORDS, PERCENT = 5, 75
 #: Counters for the frequencies of runs.
 BUCKETS = 1 << 16
 #: A run's order is the rank of its bucket's count, then its hash in this many bits.
 HASH_BITS = 47
-GROUPED = "run long, doc long, number int, n int, at int, doc2 long, number2 int, n2 int, at2 int"
+#: What names a line: its document, its number there and a mark of its text, as ids may repeat.
+LINE = ["doc", "number", "mark"]
+OTHER = [f"{c}2" for c in LINE]
+GROUPED = "run long, doc long, number int, mark long, n int, at int, doc2 long, number2 int, mark2 long, n2 int, at2 int"
 
 
 def line_runs(text: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -101,11 +104,11 @@ def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
 
 
 def _with_earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every line that shares a run the earliest line with it; rows come sorted by run, document and number.
+    """Give every line that shares a run the earliest line with it; rows come sorted by run and line.
 
     Memory holds one batch; a group may span any number of batches.
     """
-    names = ["run", "doc", "number", "n", "at"]
+    names = ["run", *LINE, "n", "at"]
     head = None  # the first row of the last group so far
     alone = False  # and whether it is still without others, so not yet given out
     for batch in batches:
@@ -127,7 +130,7 @@ def _with_earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             given[0] = False
         out = [c[given] for c in columns] + [c[heads[given]] for c in columns[1:]]
         head = [c[last : last + 1] for c in columns]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=[*names, "doc2", "number2", "n2", "at2"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=[*names, *OTHER, "n2", "at2"])
 
 
 def _possible(n: str, at: str, m: str, place: str) -> Column:
@@ -137,42 +140,38 @@ def _possible(n: str, at: str, m: str, place: str) -> Column:
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Lines (doc, number) of pairs whose sets are similar enough."""
-    one = sets.select("doc", "number", F.col("runs").alias("x"))
-    two = sets.select(F.col("doc").alias("doc2"), F.col("number").alias("number2"), F.col("runs").alias("y"))
-    both = pairs.join(one, ["doc", "number"]).join(two, ["doc2", "number2"])
+    """First lines of the pairs whose sets are similar enough."""
+    one, two = sets.withColumnRenamed("runs", "x"), sets.toDF(*OTHER, "y")
+    both = pairs.join(one, LINE).join(two, OTHER)
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select("doc", "number").distinct()
+    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(*LINE).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines (doc, number, mark) that match a line of a smaller doc_id, or an earlier line of their document."""
+    """Lines (LINE) that match a line of a smaller doc_id, or an earlier line of their document."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("doc"), "text")
-    line = F.struct("doc", "number")
     known = saved(texts.select("doc", F.inline(line_sets(F.col("text"), run_ranks(texts)))))
-    firsts = saved(known.groupBy("hash").agg(F.min(line).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    copies = saved(known.select("doc", "number", "mark", "hash").join(small_enough(firsts, 60), "hash").where(line != F.col("first")).select("doc", "number", "mark"))
+    firsts = saved(known.groupBy("hash").agg(F.min(F.struct(*LINE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    copies = saved(known.select(*LINE, "hash").join(small_enough(firsts, 80), "hash").where(F.struct(*LINE) != F.col("first")).select(*LINE))
 
-    distinct = known.join(small_enough(copies.select("doc", "mark"), 40), ["doc", "mark"], "left_anti")
-    uses = distinct.select(F.explode(F.transform("runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("use"), "doc", "number", "n")
-    uses = uses.select("use.run", "doc", "number", "n", "use.at")
-    shared = saved(uses.repartition("run").sortWithinPartitions("run", "doc", "number").mapInArrow(_with_earliest, GROUPED))
+    distinct = known.join(small_enough(copies, 40), LINE, "left_anti")
+    uses = distinct.select(F.explode(F.transform("runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("use"), *LINE, "n")
+    uses = uses.select("use.run", *LINE, "n", "use.at")
+    shared = saved(uses.repartition("run").sortWithinPartitions("run", *LINE).mapInArrow(_with_earliest, GROUPED))
 
-    wanted = saved(shared.select("doc", "number").distinct())
+    wanted = saved(shared.select(*LINE).distinct())
     holders = saved(wanted.select("doc").distinct())
     again = texts.join(small_enough(holders, 16), "doc", "left_semi").select("doc", F.inline(line_sets(F.col("text"), None)))
-    sets = saved(again.join(small_enough(wanted, 24), ["doc", "number"]).select("doc", "number", "runs").dropDuplicates(["doc", "number"]))
+    sets = saved(again.join(small_enough(wanted, 40), LINE).select(*LINE, "runs").dropDuplicates(LINE))
 
-    later = (F.col("doc") > F.col("doc2")) | (F.col("doc") == F.col("doc2")) & (F.col("number") > F.col("number2"))
-    pair = ["doc", "number", "doc2", "number2"]
-    settled = saved(_matching(shared.where(later & _possible("n", "at", "n2", "at2")).select(*pair).distinct(), sets))
+    later = F.struct(*LINE) > F.struct(*OTHER)
+    settled = saved(_matching(shared.where(later & _possible("n", "at", "n2", "at2")).select(*LINE, *OTHER).distinct(), sets))
 
     # Lines that their earliest neighbours do not match meet the others.
-    own = shared.select("run", "doc", "number", "n", "at")
-    others = own.toDF("run", "doc2", "number2", "n2", "at2")
-    met = own.join(settled, ["doc", "number"], "left_anti").join(others, "run").where(later & _possible("n", "at", "n2", "at2"))
-    found = saved(settled.unionByName(_matching(met.select(*pair).distinct(), sets)))
-    return copies.unionByName(known.join(small_enough(found, 24), ["doc", "number"]).select("doc", "number", "mark"))
+    own = shared.select("run", *LINE, "n", "at")
+    others = own.toDF("run", *OTHER, "n2", "at2")
+    met = own.join(settled, LINE, "left_anti").join(others, "run").where(later & _possible("n", "at", "n2", "at2"))
+    return copies.unionByName(settled).unionByName(_matching(met.select(*LINE, *OTHER).distinct(), sets))
 
 
 def remove_lines(text: Column, marks: Column) -> Column:
@@ -199,10 +198,11 @@ def without_repeated_lines(docs: DataFrame, removed_column: str | None = None) -
     alike. ``n_chars``, if there, is counted anew. ``removed_column`` adds the
     number of lines removed.
     """
-    gone = saved(repeated_lines(docs).groupBy("doc").agg(F.collect_set("mark").alias("_gone")).withColumnRenamed("doc", "_doc"))
-    documents, marks = gone.agg(F.count(F.lit(1)), F.sum(F.size("_gone"))).first()
-    rows = docs.join(small_enough(gone, 40 + 8 * (marks or 0) // max(1, documents)), F.col("doc_id") == F.col("_doc"), "left")
+    doc, marks = free_name(docs, "doc"), free_name(docs, "marks")
+    gone = saved(repeated_lines(docs).groupBy("doc").agg(F.collect_set("mark").alias(marks)).withColumnRenamed("doc", doc))
+    documents, lines = gone.agg(F.count(F.lit(1)), F.sum(F.size(marks))).first()
+    rows = docs.join(small_enough(gone, 40 + 8 * (lines or 0) // max(1, documents)), F.col("doc_id") == F.col(doc), "left")
     if removed_column:
-        rows = rows.withColumn(removed_column, F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-    rows = rows.withColumn("text", remove_lines(F.col("text"), F.col("_gone"))).drop("_doc", "_gone")
+        rows = rows.withColumn(removed_column, F.coalesce(F.size(marks), F.lit(0)).cast("long"))
+    rows = rows.withColumn("text", remove_lines(F.col("text"), F.col(marks))).drop(doc, marks)
     return rows.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else rows

@@ -27,9 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.shingles import mixed, run_hashes, word_hashes
-from cadenza.llm.sources import saved, small_enough
+from cadenza.llm.sources import free_name, saved, small_enough, written
 from cadenza.operators.graph import connected_components
-from cadenza.session import new_work_dir
 
 WORDS = 5
 PERCENT = 75
@@ -158,11 +157,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, as ids may be null or
     repeat. A row with a null id stays only if its group has no other.
     """
-    path = f"{new_work_dir(docs.sparkSession, 'numbered')}/documents.parquet"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    numbered = docs.sparkSession.read.parquet(path)
-    groups = saved(similar_groups(numbered, "_row").join(numbered.select("_row", "doc_id"), "_row"))
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
-    firsts = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first._row").alias("_row"))
-    gone = saved(groups.select("_row").join(firsts, "_row", "left_anti"))
-    return numbered.join(small_enough(gone, 16), "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = saved(similar_groups(numbered, row).join(numbered.select(row, "doc_id"), row))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(row).alias("row"))
+    firsts = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    gone = saved(groups.select(row).join(firsts, row, "left_anti"))
+    return numbered.join(small_enough(gone, 16), row, "left_anti").select(*docs.columns)

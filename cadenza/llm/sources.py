@@ -33,3 +33,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 def small_enough(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a saved DataFrame for broadcast if its rows take at most BROADCAST_BYTES; else leave the join to Spark."""
     return df.hint("broadcast") if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of the DataFrame is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.sources import saved
+from cadenza.llm.sources import free_name, saved
 
 #: Most labelled documents of each class that a model learns from, chosen by a hash of their ids.
 SAMPLE_OF_CLASS = 6000
@@ -243,8 +243,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score_column: str = "t
     """Documents with their probability of being toxic; every row stays, and a null text scores like an empty one."""
     n = count_matches(F.col("text"), model)
     bias, *weights = model.weights
-    counted = docs.withColumn("_matches", n)
+    matches = free_name(docs, "matches")
+    counted = docs.withColumn(matches, n)
     value = F.lit(bias)
     for name, weight in zip(("direct", "misspelled", "quoted"), weights):
-        value = value + F.log1p(F.col(f"_matches.{name}")) * weight
-    return counted.withColumn(score_column, 1 / (1 + F.exp(-value))).drop("_matches")
+        value = value + F.log1p(F.col(matches)[name]) * weight
+    return counted.withColumn(score_column, 1 / (1 + F.exp(-value))).drop(matches)

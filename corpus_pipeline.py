@@ -8,17 +8,19 @@ the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.llm import line_dedup, near_duplicates, packing, secrets, toxicity
 from cadenza.llm.jobs import word_tokenizer
-from cadenza.llm.sources import corpus_table
+from cadenza.llm.sources import corpus_table, free_name
 from cadenza.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from the labelled ones does not find toxic."""
     model = toxicity.fit_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,14 +13,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.money import from_cents, money, money_sum, share_of
+from cadenza.functions.money import from_cents, money, money_sum, share_of, zero_money
 from cadenza.functions.months import is_late
 from cadenza.functions.text import email_key, name_key
 from cadenza.operators.reports import distinct_logs, ledger_history, song_plays_monthly
 from cadenza.operators.settlement import (
     ARTIST_SHARE,
     artist_shares,
+    hosted_podcasts,
     label_totals,
+    podcast_episode_totals,
     royalty_lines,
     royalty_lines_by_month,
     split_line_pools,
@@ -418,3 +420,44 @@ def forecast_song_plays(logs: DataFrame, songs: DataFrame, history_months: int |
             "history_plays",
         )
     )
+
+
+def suspicious_play_spikes(
+    logs: DataFrame, songs: DataFrame, times: int = 10, months_before: int = 12, least_months: int = 6
+) -> DataFrame:
+    """Songs whose plays of a month exceed ``times`` their usual level, with the royalty at stake.
+
+    The usual level is the median of the plays in the calendar months before,
+    of those with reports; a song with fewer than ``least_months`` of them is
+    not judged. Logs are summed per song and month first, so a song has at
+    most one row a month, however many reports it has.
+
+    Columns: song_id, month, plays, usual_plays, royalty.
+    """
+    plays = song_plays_monthly(logs).join(songs.select("song_id", "royalty_rate"), "song_id")
+    number = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy("song_id").orderBy(number).rangeBetween(-months_before, -1)
+    known = plays.withColumn("known", F.array_sort(F.collect_list("plays").over(before))).where(F.size("known") >= least_months)
+    middle = [F.get("known", F.expr(f"(size(known) - {k}) div 2").cast("int")) for k in (0, 1)]
+    usual = (middle[0] + middle[1]) / F.lit(2.0)
+    return known.withColumn("usual_plays", usual).where(F.col("plays") > times * F.col("usual_plays")).select(
+        "song_id", "month", "plays", "usual_plays", money(F.col("royalty_rate") * F.col("plays")).alias("royalty")
+    )
+
+
+def podcast_costs(episodes: DataFrame, runs: DataFrame, hosts: DataFrame) -> DataFrame:
+    """What each podcast's hosts are owed for all its episodes, against the listens these brought.
+
+    Every co-host is paid in full; a podcast without a known host costs 0.00.
+    Both sides are summed per podcast before they meet.
+
+    Columns: podcast_id, episodes, listens, cost, cost_per_listen (null without listens).
+    """
+    listens = episodes.groupBy("podcast_id").agg(F.sum(F.coalesce("listen_count", F.lit(0))).cast("bigint").alias("listens"))
+    terms = hosted_podcasts(runs, hosts).groupBy("podcast_id").agg(F.sum("flat_fee").alias("fees"), F.sum("ad_bonus").alias("bonuses"))
+    totals = podcast_episode_totals(episodes).join(listens, "podcast_id").join(terms, "podcast_id", "left")
+    cost = F.coalesce(money(F.col("fees") * F.col("episodes") + F.col("bonuses") * F.col("ads")), zero_money())
+    return totals.withColumn("cost", cost).select(
+        "podcast_id", "episodes", "listens", "cost",
+        F.when(F.col("listens") != 0, F.col("cost").cast("double") / F.col("listens")).alias("cost_per_listen"),
+    )

@@ -162,3 +162,26 @@ def upsert_add(
             *(F.max(c).alias(c) for c in latest),
         )
     )
+
+
+def compare_tables(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """What a full delivery changes in a table with the same columns, both with one row per key.
+
+    Returns the key, change (inserted, deleted, updated or unchanged),
+    changed_columns (of an updated row, in alphabetical order) and the rows
+    themselves as ``old`` and ``new``. Null equals null only, and text
+    compares exactly.
+    """
+    columns = sorted(c for c in stored.columns if c != key)
+    old, new = (df.select(key, F.struct(*stored.columns).alias(name)) for df, name in ((stored, "old"), (delivery, "new")))
+    both = old.join(new, key, "full_outer")
+    different = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns)))
+    matched = F.col("old").isNotNull() & F.col("new").isNotNull()
+    both = both.withColumn("changed_columns", F.when(matched, different).otherwise(F.array().cast("array<string>")))
+    change = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.size("changed_columns") > 0, "updated")
+        .otherwise("unchanged")
+    )
+    return both.select(key, change.alias("change"), "changed_columns", "old", "new")

@@ -403,3 +403,48 @@ def close_summary(tables, month: MonthArg, share: Decimal | float | str = ARTIST
         "artist_shares",
         money(F.col("fees") - F.col("host_payouts") - F.col("label_royalties")).alias("net_revenue"),
     )
+
+
+def late_postings(tables, plays: DataFrame, run_id: str, share: Decimal | float | str = ARTIST_SHARE) -> DataFrame:
+    """Postings that settle plays (song_id, month, plays) of months that are closed already.
+
+    Each month is settled by itself: a ``pays`` posting per label with a
+    royalty line, a ``pays_artists`` posting per credited artist, and one
+    ``service_revenue`` posting, minus the month's ``pays``, also for a month
+    whose plays earn nobody anything. Columns as in ``month_postings``.
+    """
+    lines = royalty_lines_by_month(tables["artists"], tables["sings"], tables["songs"], plays)
+    known = tables["record_labels"].select(F.col("earner_id").alias("label_id"))
+    labels = lines.join(known, "label_id", "left_semi").groupBy("label_id", "month").agg(money_sum("amount").alias("amount"))
+    paid = labels.groupBy("month").agg(money_sum(-F.col("amount")).alias("amount"))
+    revenue = plays.select("month").distinct().join(paid, "month", "left").withColumn("amount", F.coalesce("amount", zero_money()))
+    postings = (
+        _posting(labels, "pays", "label_id")
+        .unionByName(_posting(artist_shares(lines, tables["collaborates"], share), "pays_artists", "artist_id"))
+        .unionByName(_posting(revenue, "service_revenue", None))
+    )
+    return postings.withColumn("run_id", F.lit(run_id)).select(*POSTING_COLUMNS)
+
+
+def payee_items(tables, month: MonthArg, share: Decimal | float | str = ARTIST_SHARE) -> DataFrame:
+    """What every label, host and artist gets for each song or episode in ``month``.
+
+    Summed by ledger and party_id, the amounts equal the payments of a close.
+    Columns: ledger, party_id, item_type, item_id, title, month, amount.
+    """
+    lines = royalty_lines(tables["artists"], tables["sings"], tables["songs"], month)
+    known = tables["record_labels"].select(F.col("earner_id").alias("label_id"))
+    labels = lines.join(known, "label_id", "left_semi").groupBy(F.col("label_id").alias("party_id"), "song_id").agg(money_sum("amount").alias("amount"))
+    artists = split_line_pools(lines, tables["collaborates"], share).groupBy(F.col("payee_id").alias("party_id"), "song_id").agg(from_cents(F.sum("cents")).alias("amount"))
+    songs = labels.withColumn("ledger", F.lit("pays")).unionByName(artists.withColumn("ledger", F.lit("pays_artists")))
+    songs = songs.join(tables["songs"].select("song_id", "title"), "song_id")
+    episodes = episode_payouts(tables["podcast_episodes"], tables["runs"], tables["podcast_hosts"], month)
+    episodes = episodes.join(tables["podcast_episodes"].select("episode_id", "title"), "episode_id")
+
+    def items(df: DataFrame, ledger: F.Column, party: str, kind: str) -> DataFrame:
+        return df.select(
+            ledger.alias("ledger"), F.col(party).alias("party_id"), F.lit(kind).alias("item_type"),
+            F.col(f"{kind}_id").alias("item_id"), "title", month_lit(month).alias("month"), "amount",
+        )
+
+    return items(songs, F.col("ledger"), "party_id", "song").unionByName(items(episodes, F.lit("pays"), "earner_id", "episode"))

@@ -118,6 +118,36 @@ def load_catalogue(
     return spark.createDataFrame(counts, schema)
 
 
+def sync_songs(spark: SparkSession, root: str, stored: DataFrame, delivery: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Bring the stored songs in line with a full delivery, and report what happens to each song.
+
+    A new song is rejected if its album is unknown, and a song missing from
+    the delivery is kept if artist or guest credits name it (blocked). Writes
+    the new songs table, and ``refused_songs`` with the reasons. Returns
+    song_id, change and changed_columns; ``root`` has the other tables.
+    """
+    dest = _output_root(spark, out_root, "song-sync")
+    t = Tables(spark, root)
+    compared = changes.compare_tables(stored, delivery, "song_id")
+    gone = compared.where("change = 'deleted'").select("song_id")
+    credits = t["sings"].select("song_id").unionByName(t["collaborates"].select("song_id"))
+    credited = credits.join(gone, "song_id", "left_semi").distinct().withColumn("credited", F.lit(True))
+    albums = t["albums"].select("album_id").distinct().withColumn("known", F.lit(True))
+    found = compared.withColumn("album_id", F.when(F.col("change") == "inserted", F.col("new.album_id"))).join(albums, "album_id", "left").join(credited, "song_id", "left")
+    reason = F.when((F.col("change") == "inserted") & F.col("known").isNull(), "unknown album").when(F.col("credited"), "has credits")
+    change = F.when(reason == "unknown album", "rejected").when(reason == "has credits", "blocked").otherwise(F.col("change"))
+    path = f"{dest}/song_changes.parquet"
+    decided = found.select("song_id", change.alias("change"), "changed_columns", reason.alias("reason"), "old", "new")
+    decided.write.mode("overwrite").parquet(path)
+    decided = spark.read.schema(decided.schema).parquet(path)
+
+    kept = F.when(F.col("change") == "blocked", F.col("old")).otherwise(F.col("new"))
+    write_table(decided.where("change not in ('rejected', 'deleted')").select(kept.alias("song")).select("song.*"), dest, "songs")
+    refused = decided.where("reason is not null").select("song_id", "change", "reason")
+    refused.write.mode("overwrite").parquet(f"{dest}/refused_songs.parquet")
+    return decided.select("song_id", "change", "changed_columns")
+
+
 def set_song_plays_from_logs(spark: SparkSession, root: str, out_root: str | None = None, month: str = PAST_MONTH) -> DataFrame:
     """Set every song's play counter to its logged plays of ``month`` (0 when none) and write the songs table.
 

@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.money import money_sum
-from cadenza.functions.months import as_month
+from cadenza.functions.months import as_month, is_late
 from cadenza.operators import integrity
-from cadenza.operators.reports import ledger_history
-from cadenza.operators.settlement import host_payouts, hosted_podcasts, month_postings, not_yet_paid
+from cadenza.operators.reports import distinct_logs, ledger_history
+from cadenza.operators.settlement import host_payouts, hosted_podcasts, late_postings, month_postings, not_yet_paid, payee_items
 from cadenza.schemas import FOREIGN_KEYS, MONEY, RECORD_SCHEMAS
 from cadenza.session import new_work_dir
 from cadenza.sources.tables import Tables, path_exists, table_path
 
 OPEN_MONTH = "2025-01-01"
 FIRST_RUN = "close-2025-01-r1"
+FIRST_LATE_RUN = "late-2025-01-r1"
 
 POSTINGS_SCHEMA = "ledger string, party_id string, amount decimal(18,2), month date, run_id string"
 
@@ -252,6 +253,52 @@ def reverse_close_run(spark: SparkSession, root: str, run_id: str = "close-2024-
     return posted.select("ledger", "party_id", "month", "amount", F.lit(run_id).alias("reversed_run_id"))
 
 
+REPORT = ["song_id", "play_count", "month", "logged_at"]
+
+
+def settle_late_plays(spark: SparkSession, root: str, run_id: str = FIRST_LATE_RUN, ledger_root: str | None = None) -> DataFrame:
+    """Pay for play reports that came after their month's grace period, as postings to the months they belong to.
+
+    The reports a run settles are recorded under ``ledger_root`` before it
+    posts, and the postings are computed from that record. Reports that
+    another run has recorded are left out, so none is paid twice; a rerun
+    replaces its own record and postings. A month that only an earlier
+    attempt posted to keeps one posting, of 0.00.
+    """
+    ledger_root = ledger_root or new_work_dir(spark, "ledgers")
+    record = table_path(ledger_root, "settled_reports")
+    tables = Tables(spark, root).without_repeats(PAYING_TABLES)
+    late = distinct_logs(tables["song_logs"]).where(is_late("month", "logged_at")).select(*REPORT)
+    schema = late.schema
+    if path_exists(spark, record):
+        settled = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema)}, run_id string").parquet(record)
+        others = settled.where(F.col("run_id") != run_id).toDF(*(f"settled_{c}" for c in settled.columns))
+        same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"settled_{c}")) for c in REPORT))
+        late = late.join(others, same, "left_anti")
+    own = f"{record}/run_id={run_id}"
+    late.write.mode("overwrite").parquet(own)
+
+    plays = spark.read.schema(schema).parquet(own).groupBy("song_id", "month").agg(F.sum("play_count").cast("bigint").alias("plays"))
+    postings = late_postings(tables, plays, run_id)
+    if path_exists(spark, postings_path(ledger_root)):
+        months = read_postings(spark, ledger_root).where(F.col("run_id") == run_id).select("month").distinct().collect()
+        before = spark.createDataFrame([("service_revenue", None, r.month, None, run_id) for r in months], postings.schema)
+        empty = before.join(plays.select("month").distinct(), "month", "left_anti").withColumn("amount", F.lit(0).cast(MONEY))
+        postings = postings.unionByName(empty)
+    write_postings(postings, ledger_root)
+    posted = read_postings(spark, ledger_root).where(F.col("run_id") == run_id)
+    return posted.select("ledger", "party_id", "month", "amount", "run_id")
+
+
+def payee_statements(spark: SparkSession, root: str, month: str = OPEN_MONTH, out_root: str | None = None) -> DataFrame:
+    """Itemised statements of a month's close, per song or episode; a rerun replaces the month's statements."""
+    path = f"{table_path(out_root or new_work_dir(spark, 'statements'), 'payee_statements')}/month={as_month(month)}"
+    items = payee_items(Tables(spark, root).without_repeats(PAYING_TABLES), month)
+    items.drop("month").write.mode("overwrite").parquet(path)
+    written = spark.read.schema(items.drop("month").schema).parquet(path)
+    return written.withColumn("month", F.lit(as_month(month))).select(*items.columns)
+
+
 def _postings_sql(run_id: str, include_fees: bool) -> str:
     from cadenza.plans.settlement import (
         ARTIST_PAYOUTS_SQL,
@@ -303,3 +350,58 @@ SELECT ledger, party_id, month, CAST(-SUM(amount) AS DECIMAL(18,2)) AS amount, '
 FROM (SELECT DISTINCT entry_id, ledger, party_id, month, amount FROM ledger_entries WHERE run_id = 'close-2024-12-r2')
 GROUP BY ledger, party_id, month
 """
+
+_LINES = """
+SELECT a.label_id, g.artist_id, g.song_id, {month} AS month, CAST(s.royalty_rate * {plays} AS DECIMAL(18,2)) AS amount
+FROM (SELECT DISTINCT artist_id, song_id FROM sings) g
+JOIN (SELECT DISTINCT artist_id, label_id FROM artists) a ON a.artist_id = g.artist_id
+JOIN (SELECT DISTINCT * FROM songs) s ON s.song_id = g.song_id"""
+
+_SHARES = """
+guests AS (
+    SELECT DISTINCT main_artist_id AS artist_id, song_id, guest_artist_id AS payee_id
+    FROM collaborates WHERE guest_artist_id <> main_artist_id),
+pools AS (
+    SELECT l.*, CAST(ROUND(l.amount * 0.70, 2) * 100 AS BIGINT) AS pool,
+           1 + (SELECT COUNT(*) FROM guests g WHERE g.artist_id = l.artist_id AND g.song_id = l.song_id) AS n
+    FROM lines l),
+shares AS (
+    SELECT artist_id AS payee_id, song_id, month, pool // n + pool - n * (pool // n) AS cents FROM pools
+    UNION ALL
+    SELECT g.payee_id, p.song_id, p.month, p.pool // p.n
+    FROM pools p JOIN guests g ON g.artist_id = p.artist_id AND g.song_id = p.song_id)"""
+
+SETTLE_LATE_PLAYS_SQL = f"""
+WITH late AS (
+    SELECT song_id, month, SUM(play_count) AS plays
+    FROM (SELECT DISTINCT song_id, play_count, month, logged_at FROM song_logs)
+    WHERE logged_at >= CAST(month + INTERVAL 1 MONTH + INTERVAL 30 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+    GROUP BY 1, 2),
+lines AS ({_LINES.format(month="l.month", plays="l.plays")} JOIN late l ON l.song_id = g.song_id),
+{_SHARES},
+label_pay AS (
+    SELECT label_id, month, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+    FROM lines WHERE label_id IN (SELECT earner_id FROM record_labels) GROUP BY 1, 2)
+SELECT 'pays' AS ledger, label_id AS party_id, month, amount, '{FIRST_LATE_RUN}' AS run_id FROM label_pay
+UNION ALL
+SELECT 'pays_artists', payee_id, month, CAST(SUM(cents) / 100.0 AS DECIMAL(18,2)), '{FIRST_LATE_RUN}' FROM shares GROUP BY payee_id, month
+UNION ALL
+SELECT 'service_revenue', NULL, m.month, CAST(-COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)), '{FIRST_LATE_RUN}'
+FROM (SELECT DISTINCT month FROM late) m LEFT JOIN label_pay p ON p.month = m.month GROUP BY m.month
+"""
+
+PAYEE_STATEMENTS_SQL = f"""
+WITH lines AS ({_LINES.format(month="DATE '2025-01-01'", plays="s.current_plays")}),
+{_SHARES},
+song_pay AS (
+    SELECT 'pays' AS ledger, label_id AS party_id, song_id, SUM(amount) AS amount
+    FROM lines WHERE label_id IN (SELECT earner_id FROM record_labels) GROUP BY 2, 3
+    UNION ALL SELECT 'pays_artists', payee_id, song_id, SUM(cents) / 100.0 FROM shares GROUP BY 2, 3)
+SELECT p.ledger, p.party_id, 'song' AS item_type, p.song_id AS item_id, s.title, DATE '2025-01-01' AS month, CAST(p.amount AS DECIMAL(18,2)) AS amount
+FROM song_pay p JOIN (SELECT DISTINCT song_id, title FROM songs) s ON s.song_id = p.song_id
+UNION ALL
+SELECT 'pays', r.host_id, 'episode', e.episode_id, e.title, DATE '2025-01-01', CAST(h.flat_fee + h.ad_bonus * COALESCE(e.ad_count, 0) AS DECIMAL(18,2))
+FROM (SELECT DISTINCT * FROM runs) r
+JOIN (SELECT DISTINCT * FROM podcast_hosts) h ON h.earner_id = r.host_id
+JOIN (SELECT DISTINCT * FROM podcast_episodes) e ON e.podcast_id = r.podcast_id
+"""

@@ -171,3 +171,40 @@ def forecast_song_plays(spark: SparkSession, root: str, history_months: int | No
     """Next month's plays per song from its monthly trend, over all months or the last ``history_months``, with the royalty to accrue."""
     t = Tables(spark, root)
     return analytics.forecast_song_plays(t["song_logs"], t["songs"], history_months)
+
+
+def suspicious_play_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Songs and months whose plays jump far above the song's usual level."""
+    t = Tables(spark, root)
+    return analytics.suspicious_play_spikes(t["song_logs"], t["songs"])
+
+
+SUSPICIOUS_PLAY_SPIKES_SQL = f"""
+WITH plays AS (SELECT p.*, s.royalty_rate FROM {_SONG_MONTH_PLAYS} p JOIN songs s ON s.song_id = p.song_id),
+usual AS (
+    SELECT a.song_id, a.month, COUNT(*) AS months, MEDIAN(b.plays) AS usual_plays
+    FROM plays a JOIN plays b ON b.song_id = a.song_id AND b.month < a.month AND b.month >= a.month - INTERVAL 12 MONTH
+    GROUP BY 1, 2)
+SELECT p.song_id, p.month, CAST(p.plays AS BIGINT) AS plays, u.usual_plays, CAST(p.royalty_rate * p.plays AS DECIMAL(18,2)) AS royalty
+FROM plays p JOIN usual u ON u.song_id = p.song_id AND u.month = p.month
+WHERE u.months >= 6 AND p.plays > 10 * u.usual_plays
+"""
+
+
+def podcast_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What each podcast costs the service in host fees, against its listens."""
+    t = Tables(spark, root)
+    return analytics.podcast_costs(t["podcast_episodes"], t["runs"], t["podcast_hosts"])
+
+
+PODCAST_COSTS_SQL = """
+WITH pay AS (
+    SELECT e.episode_id, SUM(h.flat_fee + h.ad_bonus * COALESCE(e.ad_count, 0)) AS amount
+    FROM podcast_episodes e JOIN runs r ON r.podcast_id = e.podcast_id JOIN podcast_hosts h ON h.earner_id = r.host_id
+    GROUP BY 1),
+costs AS (
+    SELECT e.podcast_id, COUNT(*) AS episodes, CAST(SUM(COALESCE(e.listen_count, 0)) AS BIGINT) AS listens,
+           CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) AS cost
+    FROM podcast_episodes e LEFT JOIN pay p ON p.episode_id = e.episode_id GROUP BY 1)
+SELECT *, CASE WHEN listens <> 0 THEN CAST(cost AS DOUBLE) / listens END AS cost_per_listen FROM costs
+"""

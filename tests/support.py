@@ -42,8 +42,8 @@ def norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
-    if isinstance(value, int):
-        return value
+    if isinstance(value, list):
+        return tuple(map(norm, value))
     return value
 
 

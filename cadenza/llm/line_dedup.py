@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.shingles import placed_word_hashes, run_hashes
+from cadenza.llm.shingles import each_text, placed_word_hashes, run_hashes
 from cadenza.llm.sources import free_name, saved, small_enough
 
 WORDS, PERCENT = 5, 75
@@ -60,8 +60,8 @@ def run_ranks(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                for _, runs in line_runs(text or ""):
+            for text in each_text(batch.column(0)):
+                for _, runs in line_runs(text):
                     np.add.at(total, (runs % np.uint64(BUCKETS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
@@ -80,9 +80,9 @@ def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
     @F.arrow_udf("array<struct<number:int,mark:bigint,hash:bigint,n:int,runs:array<bigint>>>")
     def found(texts: pa.Array) -> pa.Array:
         numbers, marks, hashes, sizes, sets, ends = [], [], [], [], [], [0]
-        for text in texts.to_pylist():
-            lines = (text or "").split("\n")
-            for number, runs in line_runs(text or ""):
+        for text in each_text(texts):
+            lines = text.split("\n")
+            for number, runs in line_runs(text):
                 numbers.append(number)
                 marks.append(line_mark(lines[number], number))
                 hashes.append(xxhash.xxh3_64_intdigest(runs.tobytes()) - (1 << 63))

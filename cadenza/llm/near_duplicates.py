@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.shingles import mixed, run_hashes, word_hashes
+from cadenza.llm.shingles import each_text, mixed, run_hashes, word_hashes
 from cadenza.llm.sources import free_name, saved, small_enough, written
 from cadenza.operators.graph import connected_components
 
@@ -53,7 +53,7 @@ def ngrams(text: Column, words: int, whole: bool) -> Column:
     @F.arrow_udf("struct<n:bigint,digest:string,grams:array<bigint>>")
     def found(texts: pa.Array) -> pa.Array:
         sizes, digests, grams = [], [], []
-        for text in texts.to_pylist():
+        for text in each_text(texts):
             own = ngram_set(text, words)
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_hexdigest(own.tobytes()))

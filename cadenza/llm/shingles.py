@@ -6,8 +6,13 @@ A-Z in lower case.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
+#: Texts that are Python strings at a time.
+TEXTS_AT_ONCE = 200
 BYTES = np.arange(256)
 SPACE = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
 LOWER = np.where((BYTES >= 65) & (BYTES <= 90), BYTES + 32, BYTES).astype(np.uint8)
@@ -17,6 +22,13 @@ BASE = 0x9E3779B97F4A7C15 | 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """The texts of a column one after the other, null as an empty one, without holding all of them as strings."""
+    for begin in range(0, len(texts), TEXTS_AT_ONCE):
+        for text in texts.slice(begin, TEXTS_AT_ONCE).to_pylist():
+            yield text or ""
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.shingles import each_text
 from cadenza.llm.sources import free_name, saved
 
 #: Most labelled documents of each class that a model learns from, chosen by a hash of their ids.
@@ -232,7 +233,7 @@ def count_matches(text: Column, model: ToxicityModel) -> Column:
     def counted(texts: pa.Array) -> pa.Array:
         if not workers:
             workers.append(ToxicityModel(terms, weights))
-        rows = [workers[0].matches(t or "") for t in texts.to_pylist()]
+        rows = [workers[0].matches(text) for text in each_text(texts)]
         columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ((), (), ()))]
         return pa.StructArray.from_arrays(columns, ["direct", "misspelled", "quoted"])
 

@@ -3,8 +3,10 @@
 Listed rules (a host with its subdomains, and the start of a path) decide
 what they cover. What they decided also serves as labels: FP-growth mines
 the token combinations that go with one verdict among labelled URLs, and
-rules with enough support and confidence judge the other URLs. An inverted
-index finds them: each rule is filed under its rarest token, so a URL meets
+rules with enough support and confidence judge the other URLs. Tokens that
+always occur together, such as one site's query names, are mined as a single
+item, as every combination of them would make the same rule. An inverted
+index finds the rules: each rule is filed under its rarest token, so a URL meets
 only rules that share that token with it.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.sources import saved, small_enough
@@ -70,14 +72,34 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     )
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from token combinations to a verdict: needs, verdict, confidence, support and key.
+def token_items(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Items for mining: each token (with its item) that enough labelled URLs have; tokens of the same URLs share an item.
 
-    ``labelled`` has ``tokens`` and ``verdict``. ``key`` is the rule's token
+    At most the tokens of a URL divided by ``min_support`` can be so common.
+    """
+    uses = labelled.select("row", F.explode("tokens").alias("token"))
+    rows = [F.bit_xor(F.xxhash64("row", F.lit(seed))).alias(f"rows{seed}") for seed in (1, 2)]
+    least = min_support * labelled.count()
+    common = uses.groupBy("token").agg(F.count(F.lit(1)).alias("n"), *rows).where(F.col("n") >= least)
+    item = F.min("token").over(Window.partitionBy("n", "rows1", "rows2"))
+    return saved(common.select("token", item.alias("item")))
+
+
+def with_items(urls: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of URLs with the item of each of their common tokens, repeated if several tokens share it."""
+    uses = urls.select("row", F.explode("tokens").alias("token")).join(small_enough(items, 200), "token")
+    return uses.groupBy("row").agg(F.collect_list("item").alias("items"))
+
+
+def mine_rules(labelled: DataFrame, items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Association rules from combinations of items to a verdict: needs, verdict, confidence, support and key.
+
+    ``labelled`` has ``row``, ``tokens`` and ``verdict``. ``key`` is the rule's item
     that fewest labelled URLs have.
     """
-    verdict_item = F.concat(F.lit("verdict:"), "verdict")
-    baskets = labelled.select(F.array_append("tokens", verdict_item).alias("items"))
+    found = labelled.select("row", "verdict").join(with_items(labelled, items), "row", "left")
+    known = F.array_distinct(F.coalesce("items", F.array().cast("array<string>")))
+    baskets = found.select(F.array_append(known, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.select(
         F.col("antecedent").alias("needs"),
@@ -107,7 +129,7 @@ def judge_urls(
     """Judge every page by its URL: id, host, path, rule, verdict and the confidence of a mined verdict.
 
     Among mined rules that fit, the most confident decides, then the one
-    with most support, then the longer one, and at last ``block`` before
+    with most support, then the one that covers more of the URL's tokens, and at last ``block`` before
     ``allow``. URLs that no rule fits are allowed, and so is a null URL (its
     host and path are empty). Repeated rows and ids are judged row by row.
     Other columns are not read.
@@ -122,18 +144,21 @@ def judge_urls(
         .withColumn("row", F.monotonically_increasing_id())
         .drop("url")
     )
-    labelled = urls.where("listed is not null").select("tokens", F.col("listed.verdict").alias("verdict"))
+    labelled = urls.where("listed is not null").select("row", "tokens", F.col("listed.verdict").alias("verdict"))
     open_urls = urls.where("listed is null")
     if labelled.isEmpty():
         mined = open_urls.select("row", F.lit(None).cast("struct<confidence:double,support:double,size:int,verdict:string>").alias("best"))
     else:
-        found = saved(mine_rules(labelled, min_support, min_confidence))
+        items = token_items(labelled, min_support)
+        found = saved(mine_rules(labelled, items, min_support, min_confidence))
+        covered = F.size(F.filter("items", lambda item: F.array_contains("needs", item))).alias("size")
         mined = (
-            open_urls.select("row", "tokens", F.explode("tokens").alias("key"))
+            with_items(open_urls, items)
+            .select("row", "items", F.explode(F.array_distinct("items")).alias("key"))
             .join(small_enough(found, 500), "key")
-            .where(F.size(F.array_except("needs", "tokens")) == 0)
+            .where(F.size(F.array_except("needs", "items")) == 0)
             .groupBy("row")
-            .agg(F.max(F.struct("confidence", "support", F.size("needs").alias("size"), "verdict")).alias("best"))
+            .agg(F.max(F.struct("confidence", "support", covered, "verdict")).alias("best"))
         )
     return urls.join(mined, "row", "left").select(
         F.col("id").alias(id_column),

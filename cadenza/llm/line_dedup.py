@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.shingles import each_text, placed_word_hashes, run_hashes
-from cadenza.llm.sources import free_name, saved, small_enough
+from cadenza.llm.sources import free_name, saved, small_enough, written
 
 WORDS, PERCENT = 5, 75
 #: Counters for the frequencies of runs.
@@ -150,28 +150,29 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines (LINE) that match a line of a smaller doc_id, or an earlier line of their document."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("doc"), "text")
-    known = saved(texts.select("doc", F.inline(line_sets(F.col("text"), run_ranks(texts)))))
+    known = written(texts.select("doc", F.inline(line_sets(F.col("text"), run_ranks(texts)))), "lines")
     firsts = saved(known.groupBy("hash").agg(F.min(F.struct(*LINE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     copies = saved(known.select(*LINE, "hash").join(small_enough(firsts, 80), "hash").where(F.struct(*LINE) != F.col("first")).select(*LINE))
 
-    distinct = known.join(small_enough(copies, 40), LINE, "left_anti")
+    distinct = known.where(F.size("runs") > 0).join(small_enough(copies, 40), LINE, "left_anti")
     uses = distinct.select(F.explode(F.transform("runs", lambda run, at: F.struct(run.alias("run"), at.alias("at")))).alias("use"), *LINE, "n")
     uses = uses.select("use.run", *LINE, "n", "use.at")
-    shared = saved(uses.repartition("run").sortWithinPartitions("run", *LINE).mapInArrow(_with_earliest, GROUPED))
-
-    wanted = saved(shared.select(*LINE).distinct())
-    holders = saved(wanted.select("doc").distinct())
-    again = texts.join(small_enough(holders, 16), "doc", "left_semi").select("doc", F.inline(line_sets(F.col("text"), None)))
-    sets = saved(again.join(small_enough(wanted, 40), LINE).select(*LINE, "runs").dropDuplicates(LINE))
-
-    later = F.struct(*LINE) > F.struct(*OTHER)
-    settled = saved(_matching(shared.where(later & _possible("n", "at", "n2", "at2")).select(*LINE, *OTHER).distinct(), sets))
-
+    shared = written(uses.repartition("run").sortWithinPartitions("run", *LINE).mapInArrow(_with_earliest, GROUPED), "shared-runs")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        """First lines of the possible pairs whose whole sets, taken from their documents again, are similar enough."""
+        later = F.struct(*LINE) > F.struct(*OTHER)
+        pairs = saved(pairs.where(later & _possible("n", "at", "n2", "at2")).select(*LINE, *OTHER).distinct())
+        wanted = saved(pairs.select(*LINE).unionByName(pairs.select(*OTHER).toDF(*LINE)).distinct())
+        again = texts.join(small_enough(wanted.select("doc").distinct(), 16), "doc", "left_semi").select("doc", F.inline(line_sets(F.col("text"), None)))
+        sets = written(again.join(small_enough(wanted, 40), LINE).select(*LINE, "runs").dropDuplicates(LINE), "line-sets")
+        return saved(_matching(pairs, sets))
+
+    settled = matching(shared)
     # Lines that their earliest neighbours do not match meet the others.
     own = shared.select("run", *LINE, "n", "at")
-    others = own.toDF("run", *OTHER, "n2", "at2")
-    met = own.join(settled, LINE, "left_anti").join(others, "run").where(later & _possible("n", "at", "n2", "at2"))
-    return copies.unionByName(settled).unionByName(_matching(met.select(*LINE, *OTHER).distinct(), sets))
+    met = own.join(settled, LINE, "left_anti").join(own.toDF("run", *OTHER, "n2", "at2"), "run")
+    return copies.unionByName(settled).unionByName(matching(met))
 
 
 def remove_lines(text: Column, marks: Column) -> Column:

@@ -52,20 +52,23 @@ class WordEncoder:
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
+        self._learn_merges(spec["model"]["merges"])
+
+    def _learn_merges(self, merges: list) -> None:
+        """What the walk of the trie needs to know of the merge table."""
         self.merged: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
-        for rank, (left, right) in enumerate(spec["model"]["merges"]):
+        self.parts: dict[int, tuple[int, int, int]] = {}
+        for rank, (left, right) in enumerate(merges):
             a, b, whole = self.ids[left], self.ids[right], self.ids[left + right]
             self.merged[a, b] = rank
-            parts.setdefault(whole, (a, b, rank))
-        self.parts = parts
+            self.parts.setdefault(whole, (a, b, rank))
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
         self.openings = {t[:k] for t in self.ids for k in range(1, len(t.removesuffix(WORD_END)) + 1)}
         self.inner: dict[str, tuple] = {}
         self.final: dict[str, tuple] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols at one end of a token over time, each with the rank of the merge that absorbs it."""

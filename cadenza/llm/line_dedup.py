@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.shingles import each_text, placed_word_hashes, run_hashes
+from cadenza.llm.shingles import TEXTS_AT_ONCE, each_text, placed_word_hashes, run_hashes
 from cadenza.llm.sources import free_name, saved, small_enough, written
 
 WORDS, PERCENT = 5, 75
@@ -60,9 +60,15 @@ def run_ranks(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
+            buckets = [np.zeros(0, np.uint16)]
             for text in each_text(batch.column(0)):
-                for _, runs in line_runs(text):
-                    np.add.at(total, (runs % np.uint64(BUCKETS)).astype(np.int64), 1)
+                data = np.frombuffer(text.encode(), np.uint8)
+                words, starts = placed_word_hashes(data)
+                if len(words) >= WORDS:
+                    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+                    runs = run_hashes(words, WORDS)[line[: 1 - WORDS] == line[WORDS - 1 :]]
+                    buckets.append((runs % np.uint64(BUCKETS)).astype(np.uint16))
+            total += np.bincount(np.concatenate(buckets), minlength=BUCKETS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
@@ -77,8 +83,7 @@ def run_ranks(docs: DataFrame) -> np.ndarray:
 def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
     """Lines of a text: number, mark, hash of the set, its size, and its rarest runs by ``ranks``, or all without it."""
 
-    @F.arrow_udf("array<struct<number:int,mark:bigint,hash:bigint,n:int,runs:array<bigint>>>")
-    def found(texts: pa.Array) -> pa.Array:
+    def listed(texts: pa.Array) -> pa.Array:
         numbers, marks, hashes, sizes, sets, ends = [], [], [], [], [], [0]
         for text in each_text(texts):
             lines = text.split("\n")
@@ -100,6 +105,11 @@ def line_sets(text: Column, ranks: np.ndarray | None) -> Column:
         rows = pa.StructArray.from_arrays([*columns, pa.ListArray.from_arrays(offsets, values)], ["number", "mark", "hash", "n", "runs"])
         return pa.ListArray.from_arrays(np.array(ends, np.int32), rows)
 
+    @F.arrow_udf("array<struct<number:int,mark:bigint,hash:bigint,n:int,runs:array<bigint>>>")
+    def found(texts: pa.Array) -> pa.Array:
+        # Small arrays of many lines take far more room than the column they end in.
+        return pa.concat_arrays([listed(texts.slice(begin, TEXTS_AT_ONCE)) for begin in range(0, max(1, len(texts)), TEXTS_AT_ONCE)])
+
     return found(text)
 
 

@@ -96,6 +96,9 @@ def pack_examples(tokens: Iterable[int], loss: Iterable[int], max_tokens: int, m
 class LibraryEncoder(WordEncoder):
     """Encodes texts with the library's own merging of each distinct word."""
 
+    def _learn_merges(self, merges: list) -> None:
+        """The library knows them."""
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         tokenize = self.library.model.tokenize
         return {word: array("I", [token.id for token in tokenize(word)]).tobytes() for word in set(words)}
@@ -181,7 +184,8 @@ def pack_documents(
     packer = Packer(max_tokens, max_segments, max_loss_tokens, cut=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_batches(batches, lambda texts: document_ids(texts, tokenizer), packer)
+        yield from _pack_batches(batches, lambda texts: document_ids(texts, tokenizer), packer)
+        _library.cache_clear()  # the worker may go on with other jobs
 
     columns = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     return columns.mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

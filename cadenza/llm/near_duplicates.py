@@ -15,7 +15,10 @@ Large groups are not compared pair by pair. Equal sets count as one
 document. In each n-gram's group, documents are first compared with a single
 one, the pivot: the one whose n-grams are most common, which tends to be the
 original of a group of copies. Only documents of different components then
-meet in pairs.
+meet in pairs, in a further order, by rarity: n-grams that no other component
+has come first, and need no partner to be counted against their document. A
+copy with many edits so uses up its prefix before it reaches the n-grams that
+all copies of the group share.
 """
 
 from __future__ import annotations
@@ -88,6 +91,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(similar).select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst"))
 
 
+def _apart_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that can be similar, from their whole sets (node, component, grams).
+
+    Exact: with n-grams ordered by rarity, similar sets share one that leaves
+    room for enough others behind it in both.
+    """
+    uses = sets.select("node", "component", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    spans = uses.groupBy("gram").agg(F.count(F.lit(1)).alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high"))
+    spans = saved(spans.where("low <> high").select("gram", "nodes"))
+    ranked = uses.join(small_enough(spans, 24), "gram").groupBy("node", "component", "n").agg(F.sort_array(F.collect_set(F.struct("nodes", "gram"))).alias("grams"))
+    # The n-grams that only this component has come before these.
+    alone, prefix = F.col("n") - F.size("grams"), F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    ranked = ranked.withColumn("alone", alone).where(F.col("alone") < prefix)
+    first = F.posexplode(F.slice("grams", F.lit(1), (prefix - F.col("alone")).cast("int"))).alias("at", "use")
+    held = ranked.select("node", "component", "n", "alone", first)
+    held = saved(held.select("use.gram", "node", "component", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("room")))
+    other = held.toDF("gram", "b", "other", "m", "space")
+    possible = (100 + PERCENT) * F.least("room", "space") >= PERCENT * (F.col("n") + F.col("m"))
+    return held.withColumnRenamed("node", "a").join(other, "gram").where((F.col("component") < F.col("other")) & possible).select("a", "b").distinct()
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document: its id, n_shingles and component_id.
 
@@ -115,9 +139,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     support = shared.groupBy("node").agg(F.sum("documents").alias("support"))
     shared = saved(shared.join(small_enough(passed, 16), "node", "left_semi").join(support, "node"))
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """Whole sets of the documents in pairs (a, b)."""
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def sets_of(ends: DataFrame) -> DataFrame:
+        """Whole sets of distinct nodes."""
         wanted = saved(hopeful.select("node", "id", "digest").join(ends, "node"))
         texts = named.join(small_enough(wanted.select("id").distinct(), 16), "id", "left_semi")
         sets = texts.select("id", ngrams(F.col("text"), WORDS, whole=True).alias("s")).select("id", "s.digest", "s.grams")
@@ -126,19 +149,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pivots = shared.groupBy("place", "gram").agg(F.max(F.struct("support", "node")).alias("pivot"))
     stars = shared.join(pivots, ["place", "gram"]).where("node <> pivot.node").select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), "place", "n")
     pairs = saved(_in_each_order(stars, ["a", "b"], F.first("n")))
-    links = saved(_verified(pairs, sets_of(pairs)).distinct())
+    ends = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct().toDF("node")
+    links = saved(_verified(pairs, sets_of(ends)).distinct())
     groups = saved(connected_components(links))
 
     # What is left are links between components, met in the n-grams that several components share.
     apart = shared.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_grams = apart.groupBy("place", "gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = apart.join(mixed_grams.select("place", "gram"), ["place", "gram"])
-    apart = saved(apart.join(_in_each_order(apart, ["node"], F.first("n")), "node").select("place", "gram", "node", "n", "component"))
-    other = apart.select("place", "gram", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    close = (F.col("component") < F.col("other")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
-    met = apart.withColumnRenamed("node", "a").join(other, ["place", "gram"]).where(close)
-    pairs = saved(_in_each_order(met, ["a", "b"], F.first(F.greatest("n", "m"))))
-    more = saved(_verified(pairs, sets_of(pairs)).distinct())
+    ends = saved(_in_each_order(apart, ["node", "component"], F.first("n")))
+    sets = sets_of(ends.select("node"))
+    pairs = saved(_apart_pairs(sets.join(small_enough(ends, 16), "node")))
+    more = saved(_verified(pairs, sets).distinct())
     if not more.isEmpty():
         groups = saved(connected_components(links.unionByName(more).distinct()))
 

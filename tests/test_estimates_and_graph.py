@@ -13,6 +13,7 @@ from cadenza.operators.reports import song_plays_monthly
 from cadenza.sources.tables import Tables
 
 from .support import data_dir
+from .test_plans import plan_text
 
 
 @pytest.fixture(scope="module", params=("sf0.01", "odd"))
@@ -63,6 +64,17 @@ def test_components_of_a_long_chain(spark):
     assert {r["component"] for r in comps} == {"n0000"} and len(comps) == 301
 
 
+def test_components_of_few_and_many_links(spark, monkeypatch):
+    """A short list of links is not shuffled; a long one is, with the same components."""
+    edges = spark.range(2, 600, numPartitions=8).selectExpr("id AS src", "CASE WHEN id % 7 > 1 THEN id - 1 ELSE id DIV 9 END AS dst")
+    few = graph.connected_components(edges)
+    assert "Exchange" not in plan_text(few, "simple")
+    monkeypatch.setattr(graph, "LINKS_TOGETHER", 0)
+    many = graph.connected_components(edges)
+    assert "Exchange" in plan_text(many, "simple")
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_distinct_song_estimates_within_five_percent(t):
     logs = t["song_logs"]
     exact = {}
